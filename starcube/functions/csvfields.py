@@ -41,9 +41,14 @@ def unquote(token: Column) -> Column:
     )
 
 
-def field_value(tokens: Column, position: int) -> Column:
-    """Unquoted value of the 0-based field ``position`` (NULL if the record is shorter)."""
-    return unquote(F.get(tokens, position))
+def field_values(tokens: Column) -> Column:
+    """Array of unquoted field values of a token array."""
+    return F.transform(tokens, unquote)
+
+
+def field_value(values: Column, position: int) -> Column:
+    """Value of the 0-based field ``position`` of a value array (NULL if the record is shorter)."""
+    return F.get(values, position)
 
 
 def typed_value(value: Column, sql_type: str) -> Column:
@@ -68,17 +73,17 @@ def field_is_bad(name: str, value: Column, sql_type: str) -> Column:
     return value.isNotNull() & typed_value(value, sql_type).isNull()
 
 
-def typed_record(tokens: Column) -> list[Column]:
-    """The 25 typed source columns of a tokenised record, named as in the layout."""
+def typed_record(values: Column) -> list[Column]:
+    """The 25 typed source columns of a record's value array, named as in the layout."""
     return [
-        typed_value(field_value(tokens, i), t).alias(name)
+        typed_value(field_value(values, i), t).alias(name)
         for i, (name, t) in enumerate(SOURCE_COLUMNS)
     ]
 
 
-def bad_field_flags(tokens: Column) -> Column:
+def bad_field_flags(values: Column) -> Column:
     """Array of booleans, one per source column, marking fields that fail their type."""
     return F.array(*[
-        field_is_bad(name, field_value(tokens, i), t)
+        field_is_bad(name, field_value(values, i), t)
         for i, (name, t) in enumerate(SOURCE_COLUMNS)
     ])
