@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def normalize_text(name: str | None) -> str | None:
@@ -21,7 +22,7 @@ def normalize_text(name: str | None) -> str | None:
     return unicodedata.normalize("NFC", name).strip().casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalize_series(names: pd.Series) -> pd.Series:
     return names.map(normalize_text, na_action="ignore")
 

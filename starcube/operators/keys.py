@@ -3,9 +3,12 @@
 ``dense_ids`` numbers rows by their rank in a total order without a global
 single-partition window: rows are range-partitioned and sorted on the order
 columns, each partition is numbered locally, and partition offsets come from
-a table with one row per partition.  Because the ids are ranks in the order,
-they do not depend on how the input was split or read, and a recomputed
-partition (for example after an executor loss) gets the same ids again.
+a table with one row per partition.  Range bounds are sampled, so the sorted
+partitions are checkpointed to the shared folder before they are numbered:
+the local numbering and the partition counts then read the same stored
+partitions, and a lost executor cannot re-split them differently.  Because
+the ids are ranks in the order, they do not depend on how the input was
+split or read.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcube.session import shared_dir
+
 _PID = "__pid"
 _POS = "__pos"
 _OFF = "__off"
@@ -33,11 +38,12 @@ def dense_ids(df: DataFrame, id_col: str, order_by: Sequence[str | Column], star
     id column comes first in the result.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order(order_by)
+    pinned = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        pinned
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
     )

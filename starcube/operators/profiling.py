@@ -152,7 +152,7 @@ def approx_dimension_sizes(source: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def _unit_hash(col: Column, seed: int) -> Column:
     """A uniform pseudo-random number in [0, 1) derived from ``col`` and ``seed``."""
-    bits = F.xxhash64(col, F.lit(seed)) & F.lit((1 << 53) - 1)
+    bits = F.xxhash64(col, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))
     return bits.cast("double") / F.lit(float(1 << 53))
 
 
