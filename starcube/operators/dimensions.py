@@ -19,13 +19,8 @@ def distinct_dimension(source: DataFrame, dim: Dimension) -> DataFrame:
     return dense_ids(dimension_tuples(source, dim), dim.key, list(dim.attributes))
 
 
-def first_row_dimension(source: DataFrame, dim: Dimension = DIM_COUNTRY,
-                        order_col: str = "source_row") -> DataFrame:
-    """One row per distinct lookup value (NULL excluded), attributes from its first source row.
-
-    This is the country dimension of the partial-key model: exactly one row per
-    country name, copied from the country's row with the lowest ``order_col``.
-    """
+def first_rows(source: DataFrame, dim: Dimension = DIM_COUNTRY, order_col: str = "source_row") -> DataFrame:
+    """One row per distinct lookup value (NULL excluded), attributes from its first source row, unkeyed."""
     name_attr = dim.lookup[0]
     name_src = dim.source_of(name_attr)
     others = [a for a in dim.attributes if a != name_attr]
@@ -34,5 +29,15 @@ def first_row_dimension(source: DataFrame, dim: Dimension = DIM_COUNTRY,
         F.col(order_col),
         *[F.col(dim.source_of(a)).alias(a) for a in others],
     )
-    firsts = first_row_per_key(rows, [name_attr], order_col, others)
-    return dense_ids(firsts, dim.key, [name_attr])
+    return first_row_per_key(rows, [name_attr], order_col, others)
+
+
+def first_row_dimension(source: DataFrame, dim: Dimension = DIM_COUNTRY,
+                        order_col: str = "source_row") -> DataFrame:
+    """One row per distinct lookup value (NULL excluded), attributes from its first source row.
+
+    This is the country dimension of the partial-key model: exactly one row per
+    country name, copied from the country's row with the lowest ``order_col``.
+    """
+    return dense_ids(first_rows(source, dim, order_col), dim.key, [dim.lookup[0]])
+

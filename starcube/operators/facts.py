@@ -37,7 +37,7 @@ from starcube.layout import (
     PARTIAL_KEY_COLUMNS,
     Dimension,
 )
-from starcube.operators.dimensions import dimension_tuples, first_row_dimension
+from starcube.operators.dimensions import dimension_tuples, first_rows
 from starcube.operators.keys import dense_ids
 
 
@@ -129,7 +129,7 @@ def fact_rows_partial_keys(source: DataFrame, row_id: str = "source_row") -> Dat
     so they are produced by exploding a count rather than by joining the
     source with the dimensions.
     """
-    countries = first_row_dimension(source, DIM_COUNTRY, row_id).drop(DIM_COUNTRY.key)
+    countries = first_rows(source, DIM_COUNTRY, row_id)
     rows = with_partial_matches(source).select(row_id, "country", "fact_rows", *MEASURES)
     joined = lookup_country(rows, countries)
     exploded = joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("fact_rows").cast("int"))))

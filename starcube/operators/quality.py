@@ -50,8 +50,14 @@ def check_foreign_key(fact: DataFrame, dim: DataFrame, key: str, dim_key: str |
 
 
 def count_violations(checks: dict[str, DataFrame]) -> dict[str, int]:
-    """Evaluate every check, returning the number of violations of each (one small job per check)."""
-    return {name: df.count() for name, df in checks.items()}
+    """Evaluate every check in one job, returning the number of violations of each."""
+    if not checks:
+        return {}
+    counts = None
+    for name, df in checks.items():
+        one = df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check"), "violations")
+        counts = one if counts is None else counts.unionByName(one)
+    return {r["check"]: r["violations"] for r in counts.collect()}
 
 
 def require(checks: dict[str, DataFrame]) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starcube.functions import bands
 from starcube.functions.averages import rounded_mean, unrounded_mean
 from starcube.layout import DIM_COUNTRY
-from starcube.operators.dimensions import first_row_dimension
+from starcube.operators.dimensions import first_rows
 from starcube.operators.facts import country_tuples, full_key_eligible, lookup_country, with_partial_matches
 from starcube.operators.olap import cube_agg, grouping_sets_agg, rollup_agg, rows
 
@@ -64,8 +64,7 @@ def partial_key_partials(source: DataFrame, keys: dict[str, Column], with_countr
         *_partials(F.col("fact_rows")))
     if not with_country:
         return pre
-    countries = first_row_dimension(source, DIM_COUNTRY, row_id).drop(DIM_COUNTRY.key)
-    return lookup_country(pre, countries)
+    return lookup_country(pre, first_rows(source, DIM_COUNTRY, row_id))
 
 
 def _total(name: str, out: str) -> Column:

@@ -16,7 +16,7 @@ from starcube.operators.dimensions import distinct_dimension, first_row_dimensio
 from starcube.operators.facts import keyed_fact
 from starcube.operators.quality import check_foreign_key, check_not_null, check_primary_key, require
 from starcube.plans import summaries as S
-from starcube.sources.extract_lines import quarantined_deliveries, staged_records
+from starcube.sources.extract_lines import DELIVERY, delivery_verdicts, staged_records
 from starcube.sources.warehouse import LoadRejected, WarehouseRun, WarehouseStore
 
 FACT_TABLE = "fact_breast_cancer"
@@ -87,11 +87,24 @@ def load_partial_keys(source: DataFrame, store: WarehouseStore, row_id: str = "s
     return run
 
 
+def _stage_into(run: WarehouseRun, lines: DataFrame) -> DataFrame:
+    """Write ``deliveries`` (one verdict per delivery), ``quarantine`` and ``staged_rows``; return the staged rows.
+
+    The verdicts are written first, so the records are parsed once for the
+    verdicts and once for the staged rows, and the quarantine is read from
+    the small verdict table.
+    """
+    verdicts = run.write("deliveries", delivery_verdicts(lines))
+    run.write("quarantine", verdicts.filter(~F.col("clean")).select(
+        *DELIVERY, "first_bad_line", "bad_records", "records"))
+    clean = verdicts.filter("clean").select(*DELIVERY)
+    return run.write("staged_rows", staged_records(lines, extra=("line_id",), clean=clean))
+
+
 def stage_extracts(lines: DataFrame, store: WarehouseStore) -> WarehouseRun:
     """Stage clean deliveries into ``staged_rows`` and record rejected ones in ``quarantine``."""
     run = store.begin()
-    run.write("staged_rows", staged_records(lines, extra=("line_id",)))
-    run.write("quarantine", quarantined_deliveries(lines))
+    _stage_into(run, lines)
     run.publish()
     return run
 
@@ -99,6 +112,5 @@ def stage_extracts(lines: DataFrame, store: WarehouseStore) -> WarehouseRun:
 def refresh_from_extracts(lines: DataFrame, store: WarehouseStore) -> WarehouseRun:
     """End-to-end variant A refresh from raw extract lines, staged and loaded in one published run."""
     run = store.begin()
-    staged = run.write("staged_rows", staged_records(lines, extra=("line_id",)))
-    run.write("quarantine", quarantined_deliveries(lines))
+    staged = _stage_into(run, lines)
     return load_full_keys(staged, store, row_id="line_id", run=run)

@@ -72,14 +72,16 @@ def delivery_verdicts(lines: DataFrame) -> DataFrame:
     return verdicts.withColumn("clean", F.col("bad_records") == 0)
 
 
-def staged_records(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def staged_records(lines: DataFrame, extra: tuple[str, ...] = (), clean: DataFrame | None = None) -> DataFrame:
     """Typed rows of every record of every clean delivery (a redelivered file appears again).
 
     Columns: file_name, received_at, line_no, ``extra`` lineage columns, the
-    25 source columns.
+    25 source columns.  ``clean`` (file_name, received_at) may pass the clean
+    deliveries when they are already known.
     """
     recs = parsed_records(lines)
-    clean = delivery_verdicts(lines).filter("clean").select(*DELIVERY)
+    if clean is None:
+        clean = delivery_verdicts(lines).filter("clean").select(*DELIVERY)
     kept = recs.join(clean, DELIVERY, "left_semi")
     return kept.select(*DELIVERY, "line_no", *extra, *SOURCE_NAMES)
 

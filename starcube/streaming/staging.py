@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starcube.layout import source_schema
-from starcube.sources.extract_lines import DELIVERY, quarantined_deliveries, staged_records
-from starcube.streaming.common import read_batches, run_to_completion, write_batch
+from starcube.sources.extract_lines import DELIVERY, delivery_verdicts, staged_records
+from starcube.streaming.common import batch_folder, read_batches, run_to_completion, write_batch
 
 LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -36,27 +36,34 @@ STAGED_SCHEMA = source_schema([
     T.StructField("extracted_at", T.TimestampType()),
 ])
 
-SEEN_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+SEEN_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
+                            T.StructField("received_at", T.TimestampType())])
 
-QUARANTINE_SCHEMA = T.StructType([
+VERDICT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("received_at", T.TimestampType()),
-    T.StructField("first_bad_line", T.IntegerType()),
-    T.StructField("bad_records", T.LongType()),
+    T.StructField("extracted_at", T.TimestampType()),
     T.StructField("records", T.LongType()),
+    T.StructField("bad_records", T.LongType()),
+    T.StructField("first_bad_line", T.IntegerType()),
+    T.StructField("clean", T.BooleanType()),
 ])
 
 
-def _stage(lines: DataFrame) -> DataFrame:
-    return staged_records(lines, extra=("line_id", "extracted_at"))
+def _stage(lines: DataFrame, out: str, batch_id: int) -> None:
+    """Write the batch's delivery verdicts, then the records of its clean deliveries."""
+    spark = lines.sparkSession
+    write_batch(delivery_verdicts(lines), f"{out}/deliveries", batch_id)
+    verdicts = spark.read.parquet(batch_folder(f"{out}/deliveries", batch_id))
+    clean = verdicts.filter("clean").select(*DELIVERY)
+    write_batch(staged_records(lines, extra=("line_id", "extracted_at"), clean=clean), f"{out}/staged", batch_id)
 
 
 def stage_stream(lines: DataFrame, out: str, checkpoint: str) -> None:
-    """Stage a stream of extract lines into ``<out>/staged`` and ``<out>/quarantine``."""
+    """Stage a stream of extract lines into ``<out>/staged``; verdicts go to ``<out>/deliveries``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_stage(batch), f"{out}/staged", batch_id)
-        write_batch(quarantined_deliveries(batch), f"{out}/quarantine", batch_id)
+        _stage(batch, out, batch_id)
 
     run_to_completion(lines, checkpoint, handle)
 
@@ -69,12 +76,12 @@ def stage_first_deliveries_stream(lines: DataFrame, out: str, checkpoint: str) -
     spark = lines.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen_before = read_batches(spark, f"{out}/seen", SEEN_SCHEMA, before=batch_id)
+        seen_before = read_batches(spark, f"{out}/seen", SEEN_SCHEMA, before=batch_id).select("file_name")
         earliest = batch.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
         counted = earliest.join(seen_before, "file_name", "left_anti")
-        first_lines = batch.join(counted, DELIVERY, "left_semi")
-        write_batch(_stage(first_lines), f"{out}/staged", batch_id)
-        write_batch(counted.select("file_name"), f"{out}/seen", batch_id)
+        write_batch(counted.select(*DELIVERY), f"{out}/seen", batch_id)
+        first = spark.read.schema(SEEN_SCHEMA).parquet(batch_folder(f"{out}/seen", batch_id))
+        _stage(batch.join(first, DELIVERY, "left_semi"), out, batch_id)
 
     run_to_completion(lines, checkpoint, handle)
 
@@ -85,4 +92,6 @@ def staged_rows(spark: SparkSession, out: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
+    """Rejected deliveries seen so far, with their first bad line."""
+    verdicts = read_batches(spark, f"{out}/deliveries", VERDICT_SCHEMA)
+    return verdicts.filter(~F.col("clean")).select("file_name", "received_at", "first_bad_line", "bad_records")
