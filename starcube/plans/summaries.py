@@ -11,6 +11,8 @@ Counts and sums are combined exactly; means are divided last.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +69,78 @@ def partial_key_partials(source: DataFrame, keys: dict[str, Column], with_countr
     return lookup_country(pre, first_rows(source, DIM_COUNTRY, row_id))
 
 
+@dataclass(frozen=True)
+class Partials:
+    """Fact statistics already aggregated per reported country and band keys, with the country rows to attach.
+
+    A warehouse load computes these once (one pass over the source, stored as
+    a table) and derives all of its summaries from them.
+    """
+
+    stats: DataFrame
+    countries: DataFrame
+
+
+def full_key_bands() -> dict[str, Column]:
+    """Every band key used by the full-key summaries."""
+    return {
+        "education_level": F.col("education_level"),
+        "obesity_category": bands.obesity_band(),
+        "smoking_category": bands.smoking_band(),
+        "screening_category": bands.screening_band(),
+        "expenditure_category": bands.expenditure_band(),
+        "diagnosis_age_category": bands.diagnosis_age_band(),
+    }
+
+
+def partial_key_bands() -> dict[str, Column]:
+    """Every band key used by the partial-key summaries."""
+    return {"obesidad": bands.obesity_flag(), "tabaquismo": bands.smoking_flag()}
+
+
+def full_key_stats(source: DataFrame) -> DataFrame:
+    """Full-key fact statistics per reported country and every band key (before the country lookup)."""
+    keys = full_key_bands()
+    eligible = full_key_eligible(source).select("country", *[k.alias(n) for n, k in keys.items()],
+                                                "breast_cancer_cases", "breast_cancer_deaths",
+                                                *_MEANS.values())
+    return eligible.groupBy("country", *keys).agg(*_partials(None))
+
+
+def partial_key_stats(source: DataFrame) -> DataFrame:
+    """Partial-key (weighted) fact statistics per reported country and flag keys."""
+    keys = partial_key_bands()
+    matched = with_partial_matches(source)
+    return matched.groupBy("country", *[k.alias(n) for n, k in keys.items()]).agg(
+        *_partials(F.col("fact_rows")))
+
+
+def _resum() -> list[Column]:
+    out = [F.sum(c).cast("long").alias(c) for c in ("n", "cases", "deaths")]
+    for name in _MEANS:
+        out.append(F.sum(f"{name}_sum").alias(f"{name}_sum"))
+        out.append(F.sum(f"{name}_n").cast("long").alias(f"{name}_n"))
+    return out
+
+
+def _from_partials(partials: Partials, keys: dict[str, Column], with_country: bool = True) -> DataFrame:
+    pre = partials.stats.groupBy("country", *keys).agg(*_resum())
+    return lookup_country(pre, partials.countries) if with_country else pre
+
+
+def _full_key_input(source: DataFrame | None, keys: dict[str, Column], partials: Partials | None) -> DataFrame:
+    if partials is not None:
+        return _from_partials(partials, keys)
+    return full_key_partials(source, keys)
+
+
+def _partial_key_input(source: DataFrame | None, keys: dict[str, Column], partials: Partials | None,
+                       with_country: bool = True, row_id: str = "source_row") -> DataFrame:
+    if partials is not None:
+        return _from_partials(partials, keys, with_country)
+    return partial_key_partials(source, keys, with_country, row_id)
+
+
 def _total(name: str, out: str) -> Column:
     return F.sum(name).alias(out)
 
@@ -79,13 +153,14 @@ def _unrounded(name: str, out: str) -> Column:
     return unrounded_mean(F.sum(f"{name}_sum"), F.sum(f"{name}_n")).alias(out)
 
 
-def mv_mortality_rollup(source: DataFrame, grouping_id: str | None = None) -> DataFrame:
+def mv_mortality_rollup(source: DataFrame | None, grouping_id: str | None = None,
+                        partials: Partials | None = None) -> DataFrame:
     """Full-key fact by region and HDI category with subtotals and a grand total.
 
     Columns: region, hdi_category, [grouping_id], countries (fact rows),
     total_cases, total_deaths, avg_mortality_rate (rounded mean).
     """
-    base = full_key_partials(source, {})
+    base = _full_key_input(source, {}, partials)
     return rollup_agg(base, ["region", "hdi_category"], [
         rows("n").alias("countries"),
         _total("cases", "total_cases"),
@@ -94,13 +169,12 @@ def mv_mortality_rollup(source: DataFrame, grouping_id: str | None = None) -> Da
     ], grouping_id=grouping_id)
 
 
-def mv_risk_factors_cube(source: DataFrame, grouping_id: str | None = None) -> DataFrame:
+def mv_risk_factors_cube(source: DataFrame | None, grouping_id: str | None = None,
+                         partials: Partials | None = None) -> DataFrame:
     """Full-key fact cubed over region, education level, obesity band and smoking band."""
-    base = full_key_partials(source, {
-        "education_level": F.col("education_level"),
-        "obesity_category": bands.obesity_band(),
-        "smoking_category": bands.smoking_band(),
-    })
+    keys = full_key_bands()
+    base = _full_key_input(source, {k: keys[k] for k in ("education_level", "obesity_category",
+                                                          "smoking_category")}, partials)
     return cube_agg(base, ["region", "education_level", "obesity_category", "smoking_category"], [
         rows("n").alias("countries"),
         _rounded("incidence", "avg_incidence"),
@@ -119,12 +193,11 @@ HEALTHCARE_SETS = [
 ]
 
 
-def mv_healthcare_analysis(source: DataFrame) -> DataFrame:
+def mv_healthcare_analysis(source: DataFrame | None, partials: Partials | None = None) -> DataFrame:
     """Full-key fact over region, HDI, screening band and expenditure band: seven sets, no grand total."""
-    base = full_key_partials(source, {
-        "screening_category": bands.screening_band(),
-        "expenditure_category": bands.expenditure_band(),
-    })
+    keys = full_key_bands()
+    base = _full_key_input(source, {k: keys[k] for k in ("screening_category", "expenditure_category")},
+                           partials)
     keys = ["region", "hdi_category", "screening_category", "expenditure_category"]
     return grouping_sets_agg(base, keys, HEALTHCARE_SETS, [
         rows("n").alias("countries"),
@@ -143,9 +216,10 @@ AGE_SETS = [
 ]
 
 
-def mv_age_survival_analysis(source: DataFrame) -> DataFrame:
+def mv_age_survival_analysis(source: DataFrame | None, partials: Partials | None = None) -> DataFrame:
     """Full-key fact over region, HDI and diagnosis-age band: singles and pairs only."""
-    base = full_key_partials(source, {"diagnosis_age_category": bands.diagnosis_age_band()})
+    base = _full_key_input(source, {"diagnosis_age_category": full_key_bands()["diagnosis_age_category"]},
+                           partials)
     keys = ["region", "hdi_category", "diagnosis_age_category"]
     return grouping_sets_agg(base, keys, AGE_SETS, [
         rows("n").alias("countries"),
@@ -155,9 +229,10 @@ def mv_age_survival_analysis(source: DataFrame) -> DataFrame:
     ])
 
 
-def mv_mortality_analysis(source: DataFrame, row_id: str = "source_row") -> DataFrame:
+def mv_mortality_analysis(source: DataFrame | None, row_id: str = "source_row",
+                          partials: Partials | None = None) -> DataFrame:
     """Partial-key fact by region and HDI with subtotals and a grand total; unrounded mean."""
-    base = partial_key_partials(source, {}, row_id=row_id)
+    base = _partial_key_input(source, {}, partials, row_id=row_id)
     return rollup_agg(base, ["region", "hdi_category"], [
         rows("n").alias("total_paises"),
         _total("cases", "casos_totales"),
@@ -166,12 +241,9 @@ def mv_mortality_analysis(source: DataFrame, row_id: str = "source_row") -> Data
     ])
 
 
-def mv_risk_factor_analysis(source: DataFrame) -> DataFrame:
+def mv_risk_factor_analysis(source: DataFrame | None, partials: Partials | None = None) -> DataFrame:
     """Partial-key fact cubed over the two-level obesity and smoking flags; no row count."""
-    base = partial_key_partials(source, {
-        "obesidad": bands.obesity_flag(),
-        "tabaquismo": bands.smoking_flag(),
-    }, with_country=False)
+    base = _partial_key_input(source, partial_key_bands(), partials, with_country=False)
     return cube_agg(base, ["obesidad", "tabaquismo"], [
         _unrounded("incidence", "incidencia"),
         _unrounded("mortality", "mortalidad"),
@@ -181,9 +253,10 @@ def mv_risk_factor_analysis(source: DataFrame) -> DataFrame:
 OVERVIEW_SETS = [["region"], ["hdi_category"], ["region", "hdi_category"], []]
 
 
-def mv_bc_overview(source: DataFrame, row_id: str = "source_row") -> DataFrame:
+def mv_bc_overview(source: DataFrame | None, row_id: str = "source_row",
+                   partials: Partials | None = None) -> DataFrame:
     """Partial-key fact by region, by HDI, by both and overall; unrounded mean mortality."""
-    base = partial_key_partials(source, {}, row_id=row_id)
+    base = _partial_key_input(source, {}, partials, row_id=row_id)
     return grouping_sets_agg(base, ["region", "hdi_category"], OVERVIEW_SETS, [
         rows("n").alias("countries"),
         _unrounded("mortality", "avg_mortality"),

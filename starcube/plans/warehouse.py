@@ -64,8 +64,11 @@ def load_full_keys(source: DataFrame, store: WarehouseStore, row_id: str = "sour
     run = run or store.begin()
     fact, dims = _write_star(run, source, partial=False, row_id=row_id)
     require(_star_checks(run, fact, dims))
+    # One pass over the source feeds all four summaries.
+    partials = S.Partials(run.write("fact_partials", S.full_key_stats(source)),
+                          dims[DIM_COUNTRY.name].drop(DIM_COUNTRY.key))
     for name, build in FULL_KEY_SUMMARIES.items():
-        run.write(name, build(source))
+        run.write(name, build(None, partials=partials))
     run.publish()
     return run
 
@@ -80,9 +83,11 @@ def load_partial_keys(source: DataFrame, store: WarehouseStore, row_id: str = "s
     run = store.begin()
     fact, dims = _write_star(run, source, partial=True, row_id=row_id)
     require(_star_checks(run, fact, dims))
-    run.write("mv_mortality_analysis", S.mv_mortality_analysis(source, row_id=row_id))
-    run.write("mv_risk_factor_analysis", S.mv_risk_factor_analysis(source))
-    run.write("mv_bc_overview", S.mv_bc_overview(source, row_id=row_id))
+    partials = S.Partials(run.write("fact_partials", S.partial_key_stats(source)),
+                          dims[DIM_COUNTRY.name].drop(DIM_COUNTRY.key))
+    run.write("mv_mortality_analysis", S.mv_mortality_analysis(None, partials=partials))
+    run.write("mv_risk_factor_analysis", S.mv_risk_factor_analysis(None, partials=partials))
+    run.write("mv_bc_overview", S.mv_bc_overview(None, partials=partials))
     run.publish()
     return run
 

@@ -95,3 +95,27 @@ def test_region_export_writes_one_indexed_file(spark, small, scratch):
         assert fh.readline().rstrip("\n") == ",REGION,URBANIZATION_RATE,GDP_PER_CAPITA"
     idx = [r["row_index"] for r in back.collect()]
     assert idx == list(range(len(idx)))
+
+
+def test_stored_summaries_equal_direct_summaries(spark, small, scratch):
+    from starcube.plans import summaries as S
+    from starcube.sources.tables import indicator_rows
+
+    src = indicator_rows(spark, small)
+    store = WarehouseStore(spark, os.path.join(scratch, "wh"))
+    warehouse.load_full_keys(src, store)
+    _same(store.table("mv_mortality_rollup"), S.mv_mortality_rollup(src))
+    _same(store.table("mv_risk_factors_cube"), S.mv_risk_factors_cube(src))
+    _same(store.table("mv_healthcare_analysis"), S.mv_healthcare_analysis(src))
+    _same(store.table("mv_age_survival_analysis"), S.mv_age_survival_analysis(src))
+
+
+def test_stored_partial_key_summaries_equal_direct_ones(spark, scratch):
+    from starcube.plans import summaries as S
+
+    src = edge_rows(spark)
+    store = WarehouseStore(spark, os.path.join(scratch, "wh"))
+    warehouse.load_partial_keys(src, store)
+    _same(store.table("mv_mortality_analysis"), S.mv_mortality_analysis(src))
+    _same(store.table("mv_risk_factor_analysis"), S.mv_risk_factor_analysis(src))
+    _same(store.table("mv_bc_overview"), S.mv_bc_overview(src))
