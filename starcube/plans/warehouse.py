@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from starcube.layout import DIM_COUNTRY, FACT_ROW_COLUMNS, STAR_DIMENSIONS
 from starcube.operators.dimensions import distinct_dimension, first_row_dimension
 from starcube.operators.facts import keyed_fact
-from starcube.operators.quality import check_foreign_key, check_not_null, check_primary_key, require
+from starcube.operators.quality import (
+    check_dense_key,
+    check_foreign_key,
+    check_not_null,
+    check_primary_key,
+    require,
+)
 from starcube.plans import summaries as S
 from starcube.sources.extract_lines import DELIVERY, delivery_verdicts, staged_records
 from starcube.sources.warehouse import LoadRejected, WarehouseRun, WarehouseStore
@@ -31,7 +37,7 @@ FULL_KEY_SUMMARIES = {
 
 def _star_checks(run: WarehouseRun, fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
     keys = [d.key for d in STAR_DIMENSIONS]
-    checks = {f"{FACT_TABLE}.pk": check_primary_key(fact, "fact_id"),
+    checks = {f"{FACT_TABLE}.pk": check_dense_key(fact, "fact_id"),
               f"{FACT_TABLE}.not_null": check_not_null(fact.select("fact_id", *keys, "year"),
                                                        ["fact_id", *keys, "year"])}
     for d in STAR_DIMENSIONS:

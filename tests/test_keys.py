@@ -42,3 +42,15 @@ def test_country_dimension_of_partial_keys_has_one_row_per_name(spark, small):
     dim = first_row_dimension(indicator_rows(spark, small), DIM_COUNTRY)
     assert dim.count() == dim.select("country_name").distinct().count()
     assert dim.filter(F.col("country_name").isNull()).count() == 0
+
+
+def test_dense_key_check(spark):
+    from starcube.operators.quality import check_dense_key
+
+    good = spark.range(1, 1001).withColumnRenamed("id", "k")
+    assert check_dense_key(good, "k").count() == 0
+    assert check_dense_key(good.limit(0), "k").count() == 0
+    dup = good.filter("k != 7").union(spark.createDataFrame([(8,)], "k long"))
+    assert check_dense_key(dup, "k").count() == 1
+    gap = good.filter("k != 1000")
+    assert check_dense_key(gap.union(spark.createDataFrame([(1001,)], "k long")), "k").count() == 1
