@@ -35,6 +35,7 @@ from starcube.layout import (
     FULL_KEY_COLUMNS,
     MEASURES,
     PARTIAL_KEY_COLUMNS,
+    STAR_DIMENSIONS,
     Dimension,
 )
 from starcube.operators.dimensions import dimension_tuples, first_rows
@@ -147,15 +148,9 @@ def lookup_key(rows: DataFrame, dim_table: DataFrame, dim: Dimension, partial: b
     return rows.join(right, [dim.source_of(a) for a in attrs], "inner")
 
 
-def keyed_fact(source: DataFrame, dims: dict[str, DataFrame], partial: bool = False,
-               row_id: str = "source_row") -> DataFrame:
-    """The fact table with four foreign keys, year, the measures and ``row_id`` lineage.
-
-    ``dims`` maps dimension names to written dimension tables.  ``fact_id``
-    numbers the rows 1..n by ``row_id`` and then the foreign keys.
-    """
-    from starcube.layout import STAR_DIMENSIONS
-
+def keyed_fact_rows(source: DataFrame, dims: dict[str, DataFrame], partial: bool = False,
+                    row_id: str = "source_row") -> DataFrame:
+    """Fact rows with ``row_id``, the four foreign keys, year and the measures, not yet numbered."""
     needed = set(MEASURES) | {row_id}
     for d in STAR_DIMENSIONS:
         needed |= {d.source_of(a) for a in d.lookup}
@@ -163,5 +158,20 @@ def keyed_fact(source: DataFrame, dims: dict[str, DataFrame], partial: bool = Fa
     for d in STAR_DIMENSIONS:
         rows = lookup_key(rows, dims[d.name], d, partial=partial and d is not DIM_COUNTRY)
     keys = [d.key for d in STAR_DIMENSIONS]
-    fact = rows.select(row_id, *keys, F.lit(FACT_YEAR).cast("int").alias("year"), *MEASURES)
-    return dense_ids(fact, "fact_id", [row_id, *keys])
+    return rows.select(row_id, *keys, F.lit(FACT_YEAR).cast("int").alias("year"), *MEASURES)
+
+
+def keyed_fact(source: DataFrame, dims: dict[str, DataFrame], partial: bool = False,
+               row_id: str = "source_row", start: int = 1) -> DataFrame:
+    """The fact table with four foreign keys, year, the measures and ``row_id`` lineage.
+
+    ``dims`` maps dimension names to written dimension tables.  ``fact_id``
+    numbers the rows from ``start`` by ``row_id`` and then the foreign keys.
+    """
+    return number_fact(keyed_fact_rows(source, dims, partial, row_id), row_id, start)
+
+
+def number_fact(rows: DataFrame, row_id: str = "source_row", start: int = 1) -> DataFrame:
+    """Add ``fact_id`` from ``start`` in the order of ``row_id`` and the four foreign keys."""
+    keys = [d.key for d in STAR_DIMENSIONS]
+    return dense_ids(rows, "fact_id", [row_id, *keys], start=start)

@@ -37,7 +37,7 @@ from starcube.operators.facts import (
     with_partial_matches,
 )
 from starcube.operators.keys import dense_ids
-from starcube.plans import regional, summaries, warehouse
+from starcube.plans import incremental, regional, summaries, warehouse
 from starcube.session import job_dir
 from starcube.sources import extract_lines
 from starcube.sources.tables import country_registry, indicator_lines, indicator_rows, regional_extract
@@ -313,6 +313,20 @@ def warehouse_partial_keys(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.fact_rows(run.read(warehouse.FACT_TABLE), run.read(DIM_COUNTRY.name))
 
 
+def incremental_star_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the clean extract deliveries to the full-key star loaded from the staged rows.
+
+    The star is loaded from ``indicator_rows`` once; every call then adds the
+    deliveries of ``indicator_lines`` not added before.  Returns the fact rows
+    of the published star (new records carry row ids after the loaded ones).
+    """
+    store = WarehouseStore(spark, job_dir(spark, "incremental_star_update", STATE_VERSION, _key(folder)))
+    if store.current_run() is None:
+        warehouse.load_full_keys(indicator_rows(spark, folder), store)
+    run = incremental.add_deliveries(store, indicator_lines(spark, folder))
+    return warehouse.fact_rows(run.read(warehouse.FACT_TABLE), run.read(DIM_COUNTRY.name))
+
+
 # ---------------------------------------------------------------- extract lines
 
 def stage_extract_files(spark: SparkSession, folder: str) -> DataFrame:

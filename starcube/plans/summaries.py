@@ -115,6 +115,15 @@ def partial_key_stats(source: DataFrame) -> DataFrame:
         *_partials(F.col("fact_rows")))
 
 
+# Columns of the fact statistics that are sums (everything else is a group key).
+PARTIAL_SUMS = ["n", "cases", "deaths", *[f"{m}_{k}" for m in _MEANS for k in ("sum", "n")]]
+
+
+def resum() -> list[Column]:
+    """Aggregates that merge fact statistics of several groups into one."""
+    return _resum()
+
+
 def _resum() -> list[Column]:
     out = [F.sum(c).cast("long").alias(c) for c in ("n", "cases", "deaths")]
     for name in _MEANS:

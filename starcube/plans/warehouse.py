@@ -26,6 +26,8 @@ from starcube.sources.extract_lines import DELIVERY, delivery_verdicts, staged_r
 from starcube.sources.warehouse import LoadRejected, WarehouseRun, WarehouseStore
 
 FACT_TABLE = "fact_breast_cancer"
+# One-row table with the largest source row id loaded so far.
+ROW_ID_HIGH = "row_id_high"
 
 FULL_KEY_SUMMARIES = {
     "mv_mortality_rollup": S.mv_mortality_rollup,
@@ -70,6 +72,7 @@ def load_full_keys(source: DataFrame, store: WarehouseStore, row_id: str = "sour
     run = run or store.begin()
     fact, dims = _write_star(run, source, partial=False, row_id=row_id)
     require(_star_checks(run, fact, dims))
+    run.write(ROW_ID_HIGH, source.agg(F.max(row_id).cast("long").alias("high")))
     # One pass over the source feeds all four summaries.
     partials = S.Partials(run.write("fact_partials", S.full_key_stats(source)),
                           dims[DIM_COUNTRY.name].drop(DIM_COUNTRY.key))

@@ -15,6 +15,7 @@ cheap.
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime, timezone
 
@@ -30,31 +31,50 @@ class LoadRejected(RuntimeError):
 
 
 class WarehouseRun:
-    """The tables of one load, written under ``<root>/runs/<run_id>/<table>``."""
+    """The tables of one load, written under ``<root>/runs/<run_id>/<table>``.
+
+    A table is a list of segment folders.  A full load writes one segment per
+    table; an incremental load keeps the segments of the run it extends and
+    adds new ones, so unchanged data is neither recomputed nor copied.
+    """
 
     def __init__(self, store: WarehouseStore, run_id: str):
         self.store = store
         self.run_id = run_id
         self.path = f"{store.root}/{_RUNS}/{run_id}"
-        self.tables: list[str] = []
+        self.segments: dict[str, list[str]] = {}
 
-    def table_path(self, name: str) -> str:
-        return f"{self.path}/{name}"
+    @property
+    def tables(self) -> list[str]:
+        return list(self.segments)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as table ``name`` of this run and return the stored table."""
-        df.write.mode("overwrite").parquet(self.table_path(name))
-        if name not in self.tables:
-            self.tables.append(name)
-        return self.store.spark.read.parquet(self.table_path(name))
+        """Write ``df`` as table ``name`` of this run (replacing it) and return the stored table."""
+        path = f"{self.path}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        self.segments[name] = [path]
+        return self.read(name)
+
+    def append(self, name: str, df: DataFrame, base: WarehouseRun | None = None) -> DataFrame:
+        """Add ``df`` as a new segment of ``name`` after the segments ``base`` (or this run) already has."""
+        earlier = list((base or self).segments.get(name, []))
+        path = f"{self.path}/{name}__{len(earlier)}"
+        df.write.mode("overwrite").parquet(path)
+        self.segments[name] = earlier + [path]
+        return self.read(name)
+
+    def keep(self, name: str, base: WarehouseRun) -> DataFrame:
+        """Carry table ``name`` of ``base`` over unchanged."""
+        self.segments[name] = list(base.segments[name])
+        return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.store.spark.read.parquet(self.table_path(name))
+        return self.store.spark.read.parquet(*self.segments[name])
 
     def publish(self) -> None:
         """Make this run's tables the current ones."""
         record = self.store.spark.createDataFrame(
-            [(self.run_id, datetime.now(timezone.utc).isoformat(), ",".join(self.tables))],
+            [(self.run_id, datetime.now(timezone.utc).isoformat(), json.dumps(self.segments))],
             "run_id string, published_at string, tables string",
         )
         record.coalesce(1).write.mode("overwrite").json(f"{self.store.root}/{_PUBLISHED}/{self.run_id}")
@@ -82,7 +102,7 @@ class WarehouseStore:
         if not latest:
             return None
         run = WarehouseRun(self, latest[0]["run_id"])
-        run.tables = [t for t in (latest[0]["tables"] or "").split(",") if t]
+        run.segments = json.loads(latest[0]["tables"] or "{}")
         return run
 
     def table(self, name: str) -> DataFrame:
