@@ -87,3 +87,10 @@ def bad_field_flags(values: Column) -> Column:
         field_is_bad(name, field_value(values, i), t)
         for i, (name, t) in enumerate(SOURCE_COLUMNS)
     ])
+
+
+def coerce_types(df, types: dict[str, str]):
+    """Convert text columns of ``df`` to ``types`` (layout type names) with the strict rules above."""
+    return df.select(*[
+        typed_value(F.col(c), types[c]).alias(c) if c in types else F.col(c) for c in df.columns
+    ])

@@ -175,3 +175,20 @@ def number_fact(rows: DataFrame, row_id: str = "source_row", start: int = 1) ->
     """Add ``fact_id`` from ``start`` in the order of ``row_id`` and the four foreign keys."""
     keys = [d.key for d in STAR_DIMENSIONS]
     return dense_ids(rows, "fact_id", [row_id, *keys], start=start)
+
+
+def conform_columns(df: DataFrame, renames: dict[str, str], defaults: dict[str, object]) -> DataFrame:
+    """Rename columns to the target's names and add omitted target columns with a default value."""
+    out = df.withColumnsRenamed(renames) if renames else df
+    for name, value in defaults.items():
+        if name not in out.columns:
+            out = out.withColumn(name, F.lit(value))
+    return out
+
+
+def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str]]) -> DataFrame:
+    """Join the fact to each (dimension table, key) on the surrogate key (inner, ``=``)."""
+    out = fact
+    for table, key in dims:
+        out = out.join(table, key, "inner")
+    return out

@@ -35,13 +35,16 @@ def dense_ids(df: DataFrame, id_col: str, order_by: Sequence[str | Column], star
 
     ``order_by`` must identify rows uniquely (a dimension's attribute tuple,
     a unique row id), so the numbering is a pure function of the data.  The
-    id column comes first in the result.
+    id column comes first in the result.  ``num_partitions`` fixes the number
+    of ranges; by default it follows ``spark.sql.shuffle.partitions`` and
+    adaptive execution.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(df.sparkSession)
     order = _order(order_by)
-    pinned = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    # Without an explicit count adaptive execution may merge neighbouring
+    # ranges, which keeps the global order.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    pinned = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
     ranged = (
         pinned
         .withColumn(_PID, F.spark_partition_id())

@@ -37,6 +37,24 @@ def check_not_null(df: DataFrame, columns: Sequence[str], nan_is_null: bool = Fa
     return df.select("*", F.explode(F.filter(missing, lambda x: x.isNotNull())).alias("column_name"))
 
 
+def check_domain(df: DataFrame, types: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per non-empty text field that cannot be stored in its declared type.
+
+    ``types`` maps text columns to layout type names (``int``, ``bigint``,
+    ``decimal(p,s)``, ``string``); text columns are checked against the
+    declared lengths.  Returns ``keep`` columns, ``column_name`` and
+    ``raw_value``.
+    """
+    from starcube.functions.csvfields import field_is_bad
+
+    hits = F.array(*[
+        F.when(field_is_bad(c, F.col(c), t) & (F.col(c) != ""),
+               F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
+        for c, t in types.items()
+    ])
+    return df.select(*keep, F.inline(F.filter(hits, lambda h: h.isNotNull())))
+
+
 def check_primary_key(df: DataFrame, key: str) -> DataFrame:
     """Key values that are NULL or appear more than once, with their counts."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("count"))

@@ -31,6 +31,21 @@ DIMENSIONS = [
 FACT_TABLE = "Fact_cancerPerRegion"
 
 
+def project_person(extract: DataFrame) -> DataFrame:
+    """The person columns of every row, duplicates included."""
+    return extract.select(*PERSON)
+
+
+def project_region(extract: DataFrame) -> DataFrame:
+    """The region columns of every row with REGION replaced by its integer code."""
+    return extract.select(*REGION).withColumn("REGION", region_code("REGION"))
+
+
+def project_population(extract: DataFrame) -> DataFrame:
+    """The population columns of every row, duplicates included."""
+    return extract.select(*POPULATION)
+
+
 def conformed(extract: DataFrame) -> DataFrame:
     """The nine star columns with their target types; REGION becomes its code as text."""
     return extract.select(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starcube.functions.csvfields import typed_value
 from starcube.operators.keys import dense_ids
 
 
@@ -21,16 +22,39 @@ def read_inferred_csv(spark: SparkSession, path: str, null_values: str = "") ->
     return spark.read.csv(path, header=True, inferSchema=True, nullValue=null_values, escape='"')
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a comma CSV with a header by position into ``schema``.
+# Null marker that never occurs in text, so an unquoted empty field is NULL
+# while a quoted empty field ("") stays an empty string.
+_NO_NULL_TEXT = "\u0000"
 
-    Fields are read as text and converted with ``try_cast``; a value that does
-    not convert becomes NULL, so pair this with a domain check when values
-    must not be lost.
+
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
+                   text_limits: dict[str, int] | None = None) -> DataFrame:
+    """Read comma CSV files with a header, binding fields by position to ``schema``.
+
+    Every field is read as text and converted with the strict rules of
+    :func:`starcube.functions.csvfields.typed_value` (whole numbers for
+    integers, plain numbers rounded half away from zero for decimals).  The
+    result has the typed columns plus ``_bad``: true when the record has the
+    wrong number of fields, a value that does not convert, or a text longer
+    than its limit in ``text_limits``.  Header names are ignored.  Blank
+    lines are skipped.
     """
-    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.csv(path, header=True, schema=as_text, escape='"', enforceSchema=True)
-    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    limits = text_limits or {}
+    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields]
+                           + [T.StructField("_corrupt", T.StringType(), True)])
+    raw = spark.read.csv(path, header=True, schema=as_text, escape='"', enforceSchema=True, mode="PERMISSIVE",
+                         columnNameOfCorruptRecord="_corrupt", nullValue=_NO_NULL_TEXT)
+    typed, bad = [], F.col("_corrupt").isNotNull()
+    for f in schema.fields:
+        sql_type = f.dataType.simpleString()
+        value = F.col(f.name)
+        typed.append(typed_value(value, sql_type).alias(f.name))
+        if sql_type == "string":
+            if f.name in limits:
+                bad = bad | F.coalesce(F.length(value) > F.lit(limits[f.name]), F.lit(False))
+        else:
+            bad = bad | (value.isNotNull() & typed_value(value, sql_type).isNull())
+    return raw.select(*typed, bad.alias("_bad"))
 
 
 def write_indexed_csv(df: DataFrame, path: str, order_by: Sequence[str], single_file: bool = True) -> None:

@@ -71,6 +71,12 @@ class WarehouseRun:
     def read(self, name: str) -> DataFrame:
         return self.store.spark.read.parquet(*self.segments[name])
 
+    def materialize(self, name: str, df: DataFrame) -> DataFrame:
+        """Store a query result as table ``name`` and register the stored table as a temporary view."""
+        stored = self.write(name, df)
+        stored.createOrReplaceTempView(name)
+        return stored
+
     def publish(self) -> None:
         """Make this run's tables the current ones."""
         record = self.store.spark.createDataFrame(
