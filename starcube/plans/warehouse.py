@@ -8,6 +8,9 @@ writes its summaries, and publishes the run only when every check passed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,8 @@ from starcube.operators.quality import (
     check_foreign_key,
     check_not_null,
     check_primary_key,
-    require,
+    count_violations,
+    CheckFailed,
 )
 from starcube.plans import summaries as S
 from starcube.sources.extract_lines import DELIVERY, delivery_verdicts, staged_records
@@ -48,18 +52,32 @@ def _star_checks(run: WarehouseRun, fact: DataFrame, dims: dict[str, DataFrame])
     return checks
 
 
-def _write_star(run: WarehouseRun, source: DataFrame, partial: bool, row_id: str) -> tuple[DataFrame, dict]:
-    dims = {}
+def _write_star(run: WarehouseRun, source: DataFrame, partial: bool, row_id: str,
+                extra: dict[str, Callable[[], DataFrame]] | None = None) -> tuple[DataFrame, dict]:
+    """Write the four dimensions (and ``extra`` tables) concurrently, then the keyed fact."""
+    builders: dict[str, Callable[[], DataFrame]] = {}
     for d in STAR_DIMENSIONS:
         if partial and d is DIM_COUNTRY:
-            table = first_row_dimension(source, DIM_COUNTRY, row_id)
+            builders[d.name] = lambda: first_row_dimension(source, DIM_COUNTRY, row_id)
         else:
-            table = distinct_dimension(source, d)
-        dims[d.name] = run.write(d.name, table)
+            builders[d.name] = lambda d=d: distinct_dimension(source, d)
+    written = run.write_all({**builders, **(extra or {})})
+    dims = {d.name: written[d.name] for d in STAR_DIMENSIONS}
     fact = run.write(FACT_TABLE, keyed_fact(source, dims, partial=partial, row_id=row_id))
     return fact, dims
 
 
+def _check_and_summarize(run: WarehouseRun, checks: dict[str, DataFrame],
+                         summaries: dict[str, Callable[[], DataFrame]]) -> None:
+    """Count check violations and write the summaries concurrently; raise if any check failed."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        counted = pool.submit(count_violations, checks)
+        run.write_all(summaries)
+        failures = {k: v for k, v in counted.result().items() if v}
+    if failures:
+        raise CheckFailed(failures)
+
+
 def fact_rows(fact: DataFrame, dim_country: DataFrame, row_id: str = "source_row") -> DataFrame:
     """The stored fact as returned rows: ``row_id``, country tuple attributes, year, measures."""
     joined = fact.join(dim_country, DIM_COUNTRY.key)
@@ -70,14 +88,15 @@ def load_full_keys(source: DataFrame, store: WarehouseStore, row_id: str = "sour
                    run: WarehouseRun | None = None) -> WarehouseRun:
     """Variant A: distinct-tuple dimensions, full-key fact, four summaries; published if checks pass."""
     run = run or store.begin()
-    fact, dims = _write_star(run, source, partial=False, row_id=row_id)
-    require(_star_checks(run, fact, dims))
-    run.write(ROW_ID_HIGH, source.agg(F.max(row_id).cast("long").alias("high")))
-    # One pass over the source feeds all four summaries.
-    partials = S.Partials(run.write("fact_partials", S.full_key_stats(source)),
-                          dims[DIM_COUNTRY.name].drop(DIM_COUNTRY.key))
-    for name, build in FULL_KEY_SUMMARIES.items():
-        run.write(name, build(None, partials=partials))
+    fact, dims = _write_star(run, source, partial=False, row_id=row_id, extra={
+        ROW_ID_HIGH: lambda: source.agg(F.max(row_id).cast("long").alias("high")),
+        # One pass over the source feeds all four summaries.
+        "fact_partials": lambda: S.full_key_stats(source),
+    })
+    partials = S.Partials(run.read("fact_partials"), dims[DIM_COUNTRY.name].drop(DIM_COUNTRY.key))
+    _check_and_summarize(run, _star_checks(run, fact, dims), {
+        name: (lambda build=build: build(None, partials=partials)) for name, build in FULL_KEY_SUMMARIES.items()
+    })
     run.publish()
     return run
 
@@ -90,13 +109,15 @@ def load_partial_keys(source: DataFrame, store: WarehouseStore, row_id: str = "s
     if source.filter(F.col("country").isNull()).limit(1).count() > 0:
         raise LoadRejected("a source row has a NULL country; the partial-key load requires one")
     run = store.begin()
-    fact, dims = _write_star(run, source, partial=True, row_id=row_id)
-    require(_star_checks(run, fact, dims))
-    partials = S.Partials(run.write("fact_partials", S.partial_key_stats(source)),
-                          dims[DIM_COUNTRY.name].drop(DIM_COUNTRY.key))
-    run.write("mv_mortality_analysis", S.mv_mortality_analysis(None, partials=partials))
-    run.write("mv_risk_factor_analysis", S.mv_risk_factor_analysis(None, partials=partials))
-    run.write("mv_bc_overview", S.mv_bc_overview(None, partials=partials))
+    fact, dims = _write_star(run, source, partial=True, row_id=row_id, extra={
+        "fact_partials": lambda: S.partial_key_stats(source),
+    })
+    partials = S.Partials(run.read("fact_partials"), dims[DIM_COUNTRY.name].drop(DIM_COUNTRY.key))
+    _check_and_summarize(run, _star_checks(run, fact, dims), {
+        "mv_mortality_analysis": lambda: S.mv_mortality_analysis(None, partials=partials),
+        "mv_risk_factor_analysis": lambda: S.mv_risk_factor_analysis(None, partials=partials),
+        "mv_bc_overview": lambda: S.mv_bc_overview(None, partials=partials),
+    })
     run.publish()
     return run
 

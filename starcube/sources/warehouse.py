@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +57,20 @@ class WarehouseRun:
         self.segments[name] = [path]
         return self.read(name)
 
+    def write_all(self, builders: dict[str, Callable[[], DataFrame]], parallel: int = 4) -> dict[str, DataFrame]:
+        """Build and write independent tables concurrently; returns the stored tables by name.
+
+        Each table is its own Spark job; submitting them from several threads
+        lets the scheduler run their tasks side by side instead of one small
+        job after another.
+        """
+        def build(name: str) -> DataFrame:
+            return self.write(name, builders[name]())
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(builders)))) as pool:
+            futures = {name: pool.submit(build, name) for name in builders}
+            return {name: f.result() for name, f in futures.items()}
+
     def append(self, name: str, df: DataFrame, base: WarehouseRun | None = None) -> DataFrame:
         """Add ``df`` as a new segment of ``name`` after the segments ``base`` (or this run) already has."""
         earlier = list((base or self).segments.get(name, []))
