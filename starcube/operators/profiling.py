@@ -150,6 +150,17 @@ def approx_dimension_sizes(source: DataFrame, rsd: float = 0.01) -> DataFrame:
     return agg.select(F.inline(entries))
 
 
+def dimension_sizes(source: DataFrame) -> DataFrame:
+    """Exact row counts of the four dimensions (distinct tuples, NULLs equal), one aggregation each."""
+    dims = [DIM_COUNTRY, DIM_DEMOGRAPHICS, DIM_HEALTH_FACTORS, DIM_HEALTHCARE]
+    sizes = None
+    for d in dims:
+        tuples = source.select(*[F.col(d.source_of(a)) for a in d.attributes]).distinct()
+        one = tuples.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(d.name).alias("dimension"), "rows")
+        sizes = one if sizes is None else sizes.unionByName(one)
+    return sizes
+
+
 def _unit_hash(col: Column, seed: int) -> Column:
     """A uniform pseudo-random number in [0, 1) derived from ``col`` and ``seed``."""
     bits = F.xxhash64(col, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))

@@ -137,6 +137,11 @@ def approx_dimension_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.approx_dimension_sizes(indicator_rows(spark, folder))
 
 
+def dimension_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact sizes of the four full-key dimensions, the figure the estimate approximates."""
+    return profiling.dimension_sizes(indicator_rows(spark, folder))
+
+
 def country_stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 100 random rows per reported country."""
     return profiling.stratified_sample(indicator_rows(spark, folder), "country", 100)
@@ -336,6 +341,11 @@ def stage_extract_files(spark: SparkSession, folder: str) -> DataFrame:
     return run.read("staged_rows").select("file_name", "received_at", "line_no", *SOURCE_NAMES)
 
 
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected deliveries with their first bad line, bad record count and record count."""
+    return extract_lines.quarantined_deliveries(indicator_lines(spark, folder))
+
+
 def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Fields of 25-field records that do not fit their column type."""
     return extract_lines.domain_violations(indicator_lines(spark, folder))
