@@ -37,7 +37,3 @@ def unrounded_mean(total: Column, count: Column) -> Column:
     """``total / count`` as DOUBLE from the exact sum; NULL when ``count`` is 0 or NULL."""
     return F.when(count > 0, total.cast("double") / count.cast("double"))
 
-
-def exact_mean(total: Column, count: Column) -> Column:
-    """``total / count`` as a decimal quotient; NULL when ``count`` is 0 or NULL."""
-    return F.try_divide(total, count.cast("decimal(20,0)"))

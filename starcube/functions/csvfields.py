@@ -81,14 +81,6 @@ def typed_record(values: Column) -> list[Column]:
     ]
 
 
-def bad_field_flags(values: Column) -> Column:
-    """Array of booleans, one per source column, marking fields that fail their type."""
-    return F.array(*[
-        field_is_bad(name, field_value(values, i), t)
-        for i, (name, t) in enumerate(SOURCE_COLUMNS)
-    ])
-
-
 def coerce_types(df, types: dict[str, str]):
     """Convert text columns of ``df`` to ``types`` (layout type names) with the strict rules above."""
     return df.select(*[

@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starcube.layout import TEXT_LIMITS, source_schema
