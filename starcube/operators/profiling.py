@@ -181,7 +181,8 @@ def stratified_sample(source: DataFrame, stratum: str, per_stratum: int = 100, r
     """
     keyed = source.filter(F.col(stratum).isNotNull()).select(
         row_id, stratum, _unit_hash(F.col(row_id), seed).alias("__u"))
-    counts = keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("__r"))
+    # One row per stratum; stored so that each round reuses it without a scan.
+    counts = keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("__r")).checkpoint(eager=True)
     k = float(per_stratum)
     margin = 1.0
     picked = None
@@ -189,16 +190,25 @@ def stratified_sample(source: DataFrame, stratum: str, per_stratum: int = 100, r
     while True:
         slack = margin * (k + 6.0 * k ** 0.5 + 20.0)
         limits = pending.select(stratum, "__r", F.least(F.lit(1.0), F.lit(slack) / F.col("__r")).alias("__p"))
-        cands = keyed.join(limits, stratum).filter((F.col("__u") < F.col("__p")) | (F.col("__p") >= 1.0))
-        ranked = cands.withColumn("__rank", F.row_number().over(
-            Window.partitionBy(stratum).orderBy("__u", row_id)))
+        # Candidates are a few hundred rows per stratum: store them once, so the
+        # ranking and the shortfall check below do not scan the source again.
+        cands = (keyed.join(limits, stratum)
+                 .filter((F.col("__u") < F.col("__p")) | (F.col("__p") >= 1.0))
+                 .checkpoint(eager=True))
+        by_stratum = Window.partitionBy(stratum)
+        ranked = cands.select(
+            row_id, stratum, "__r",
+            F.row_number().over(by_stratum.orderBy("__u", row_id)).alias("__rank"),
+            F.count(F.lit(1)).over(by_stratum).alias("__c"))
         have = cands.groupBy(stratum).agg(F.count(F.lit(1)).alias("__c"))
         short = (limits.join(have, stratum, "left")
-                 .filter(F.coalesce(F.col("__c"), F.lit(0)) < F.least(F.col("__r"), F.lit(per_stratum))))
-        good = ranked.filter(F.col("__rank") <= per_stratum).join(short.select(stratum), stratum, "left_anti")
+                 .filter(F.coalesce(F.col("__c"), F.lit(0)) < F.least(F.col("__r"), F.lit(per_stratum)))
+                 .select(stratum))
+        good = ranked.filter((F.col("__rank") <= per_stratum)
+                             & (F.col("__c") >= F.least(F.col("__r"), F.lit(per_stratum))))
         picked = good if picked is None else picked.unionByName(good)
         if short.limit(1).count() == 0:
             break
-        pending = counts.join(short.select(stratum), stratum, "left_semi")
+        pending = counts.join(short, stratum, "left_semi")
         margin *= 4.0
     return picked.select(row_id, stratum)
