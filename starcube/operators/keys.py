@@ -70,9 +70,14 @@ def first_row_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
                       columns: Sequence[str]) -> DataFrame:
     """One row per ``keys`` value: ``columns`` taken together from the row with the lowest ``order_col``.
 
-    A ``min`` over a struct led by the order column is an ordinary aggregate,
-    so it is combined map-side before the shuffle and a key holding a large
-    share of the rows does not land whole in one task.
+    ``order_col`` must be unique.  The lowest value per key is an ordinary
+    hash aggregate, combined map-side, so a key holding a large share of the
+    rows does not land whole in one task; the chosen rows are then picked by
+    a join with that one-row-per-key table (NULL keys match each other).
     """
-    picked = F.min(F.struct(F.col(order_col).alias("__o"), *[F.col(c) for c in columns])).alias("__first")
-    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"__first.{c}").alias(c) for c in columns])
+    firsts = df.groupBy(*keys).agg(F.min(order_col).alias("__first"))
+    right = firsts.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__first")
+    cond = df[order_col] == right["__first"]
+    for k in keys:
+        cond = cond & df[k].eqNullSafe(right[f"__k_{k}"])
+    return df.join(right, cond, "inner").select(*keys, *columns)
