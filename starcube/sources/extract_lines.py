@@ -32,9 +32,20 @@ def is_record(lines: DataFrame):
     return (F.col("line_no") != 1) & (F.col("line") != "")
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over the cluster's cores when the scan yields fewer partitions than cores.
+
+    Parsing is CPU-bound per line; a few large files stored as single row
+    groups would otherwise be parsed by a handful of tasks.  Large inputs
+    already split into many partitions are left as they are.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+
+
 def tokenized_records(lines: DataFrame) -> DataFrame:
     """Record lines with ``__values`` (unquoted field values) and ``field_count``."""
-    recs = lines.filter(is_record(lines)).withColumn("__values", field_values(csv_tokens(F.col("line"))))
+    recs = spread(lines.filter(is_record(lines))).withColumn("__values", field_values(csv_tokens(F.col("line"))))
     return recs.withColumn("field_count", F.size("__values").cast("int"))
 
 
