@@ -230,7 +230,7 @@ def partial_key_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_fact_to_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Per country: source rows, rows dropped by full keys, and fact rows of both variants."""
+    """Per country: source rows, rows dropped by full keys, and fact rows of both loads."""
     src = indicator_rows(spark, folder)
     base = src.groupBy("country").agg(
         F.count(F.lit(1)).alias("source_rows"),

@@ -1,4 +1,4 @@
-"""The warehouse loads: full-key star (variant A), partial-key star (variant B), and from raw extracts.
+"""The warehouse loads: the full-key star, the partial-key star, and the full-key star from raw extracts.
 
 Each load builds the four dimensions and the keyed fact, writes them into a
 new run of a :class:`~starcube.sources.warehouse.WarehouseStore`, checks
@@ -86,7 +86,7 @@ def fact_rows(fact: DataFrame, dim_country: DataFrame, row_id: str = "source_row
 
 def load_full_keys(source: DataFrame, store: WarehouseStore, row_id: str = "source_row",
                    run: WarehouseRun | None = None) -> WarehouseRun:
-    """Variant A: distinct-tuple dimensions, full-key fact, four summaries; published if checks pass."""
+    """Full-key load: distinct-tuple dimensions, full-key fact, four summaries; published if checks pass."""
     run = run or store.begin()
     fact, dims = _write_star(run, source, partial=False, row_id=row_id, extra={
         ROW_ID_HIGH: lambda: source.agg(F.max(row_id).cast("long").alias("high")),
@@ -102,7 +102,7 @@ def load_full_keys(source: DataFrame, store: WarehouseStore, row_id: str = "sour
 
 
 def load_partial_keys(source: DataFrame, store: WarehouseStore, row_id: str = "source_row") -> WarehouseRun:
-    """Variant B: one country row per name, partial-key fact, three summaries.
+    """Partial-key load: one country row per name, partial-key fact, three summaries.
 
     A NULL country anywhere rejects the whole load before anything is written.
     """
@@ -145,7 +145,7 @@ def stage_extracts(lines: DataFrame, store: WarehouseStore) -> WarehouseRun:
 
 
 def refresh_from_extracts(lines: DataFrame, store: WarehouseStore) -> WarehouseRun:
-    """End-to-end variant A refresh from raw extract lines, staged and loaded in one published run."""
+    """End-to-end full-key refresh from raw extract lines, staged and loaded in one published run."""
     run = store.begin()
     staged = _stage_into(run, lines)
     return load_full_keys(staged, store, row_id="line_id", run=run)
