@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starcube.functions.averages import rounded_mean
+from starcube.functions.calendar import utc_month_start
 from starcube.layout import DIM_COUNTRY, FULL_KEY_COLUMNS
 from starcube.operators.facts import all_not_null
 from starcube.operators.olap import rollup_agg, rows
@@ -120,7 +121,7 @@ def daily_arrivals(lines_stream: DataFrame, out: str, checkpoint: str) -> None:
 def monthly_cases(staged_stream: DataFrame, out: str, checkpoint: str) -> None:
     """Staged records and case totals per calendar month of extraction and region, late records excluded."""
     kept = staged_stream.filter(~late())
-    agg = kept.groupBy(F.date_trunc("month", "extracted_at").alias("month_start"), "region").agg(
+    agg = kept.groupBy(utc_month_start(F.col("extracted_at")).alias("month_start"), "region").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("breast_cancer_cases").cast("long").alias("total_cases"),
     )
