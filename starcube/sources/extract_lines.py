@@ -156,23 +156,25 @@ def file_quality_scorecard(lines: DataFrame) -> DataFrame:
 def redelivered_files(lines: DataFrame) -> DataFrame:
     """Files delivered more than once, and whether every delivery has the same (line_no, line) set.
 
-    Each delivery's content is summarised by an order-independent fingerprint
-    (line count and two sums of 64-bit line hashes); deliveries are identical
-    when their fingerprints agree.
+    Deliveries are counted per file from a small per-delivery aggregate; the
+    exact content comparison then reads only the lines of files delivered more
+    than once: the sets agree exactly when every (line_no, line) pair occurs
+    in all of the file's deliveries.
     """
-    h1 = F.xxhash64("line_no", "line", F.lit(1)).cast("decimal(38,0)")
-    h2 = F.xxhash64("line_no", "line", F.lit(2)).cast("decimal(38,0)")
-    prints = lines.groupBy(*DELIVERY).agg(
-        F.count(F.lit(1)).alias("__lines"), F.sum(h1).alias("__h1"), F.sum(h2).alias("__h2"))
-    per_file = prints.groupBy("file_name").agg(
+    deliveries = lines.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("__lines"))
+    per_file = deliveries.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
-        F.count_distinct(F.struct("__lines", "__h1", "__h2")).alias("__contents"),
-    )
-    return per_file.filter(F.col("deliveries") > 1).select(
+    ).filter(F.col("deliveries") > 1)
+    repeated = lines.join(per_file.select("file_name", "deliveries"), "file_name")
+    pairs = repeated.groupBy("file_name", "line_no", "line").agg(
+        F.count_distinct("received_at").alias("__in"), F.max("deliveries").alias("deliveries"))
+    differing = pairs.filter(F.col("__in") != F.col("deliveries")).select("file_name").distinct()
+    flagged = per_file.join(differing.withColumn("__differs", F.lit(True)), "file_name", "left")
+    return flagged.select(
         "file_name", "deliveries", "first_received_at", "last_received_at",
-        (F.col("__contents") == 1).alias("identical"))
+        F.col("__differs").isNull().alias("identical"))
 
 
 def late_file_report(lines: DataFrame) -> DataFrame:
