@@ -21,7 +21,8 @@ def registry_names(registry: DataFrame) -> DataFrame:
     names = registry.select(
         "country_code",
         F.col("country_name").alias("canonical_name"),
-        F.explode(F.array_union(F.array(F.col("country_name")), F.coalesce(F.col("aliases"), F.array()))).alias("__name"),
+        F.explode(F.array_union(F.array(F.col("country_name")),
+                                F.coalesce(F.col("aliases"), F.array()))).alias("__name"),
     )
     return names.select(normalized_name("__name").alias("__norm"), "country_code", "canonical_name").distinct()
 

@@ -88,3 +88,11 @@ def test_regional_projections_keep_duplicates(spark):
                                    ("EDUCATION_LEVEL", T.StringType())]]))
     assert [tuple(r) for r in regional.project_region(df).collect()] == [(2, 1.0, 2.0)] * 2
     assert regional.project_person(df).count() == 2
+
+
+def test_command_line_lists_and_runs_jobs(tiny, capsys):
+    from starcube.__main__ import job_names, main
+
+    assert "mv_mortality_rollup" in job_names() and "warehouse_full_keys" in job_names()
+    main(["--list"])
+    assert "mv_bc_overview" in capsys.readouterr().out
