@@ -21,6 +21,7 @@ from starcube.layout import (
     TEXT_LIMITS,
 )
 from starcube.operators.olap import rollup_agg, rows
+from starcube.operators.sizing import small_side
 
 
 def unpivot_counts(agg_row: DataFrame, names: Sequence[str], value: str, extra: Sequence[str] = ()) -> DataFrame:
@@ -181,8 +182,9 @@ def stratified_sample(source: DataFrame, stratum: str, per_stratum: int = 100, r
     """
     keyed = source.filter(F.col(stratum).isNotNull()).select(
         row_id, stratum, _unit_hash(F.col(row_id), seed).alias("__u"))
-    # One row per stratum; stored so that each round reuses it without a scan.
-    counts = keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("__r")).checkpoint(eager=True)
+    # One row per stratum; stored (and broadcast after a size check) so that
+    # each round reuses it without a scan.
+    counts = small_side(keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("__r")))
     k = float(per_stratum)
     margin = 1.0
     picked = None
@@ -209,6 +211,6 @@ def stratified_sample(source: DataFrame, stratum: str, per_stratum: int = 100, r
         picked = good if picked is None else picked.unionByName(good)
         if short.limit(1).count() == 0:
             break
-        pending = counts.join(short, stratum, "left_semi")
+        pending = small_side(counts.join(short, stratum, "left_semi"))
         margin *= 4.0
     return picked.select(row_id, stratum)

@@ -30,10 +30,12 @@ def test_plan_has_no_forbidden_operator(spark, tiny, name):
 
 
 def test_name_normalisation_runs_on_distinct_names_only(spark, tiny):
-    df = queries.conform_country_names(spark, tiny)
-    plan = df._jdf.queryExecution().executedPlan()
+    from starcube.operators.registry import spelling_map
+    from starcube.sources.tables import country_registry, indicator_rows
+
+    df = spelling_map(indicator_rows(spark, tiny), country_registry(spark, tiny))
     # The vectorised UDF sits above an aggregate of the distinct spellings.
-    text = plan.toString()
+    text = _plan(df)
     udf_at = text.index("ArrowEvalPython")
     assert "HashAggregate" in text[udf_at:]
 
