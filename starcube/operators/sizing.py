@@ -5,26 +5,28 @@ match counts, spelling maps, delivery verdicts) is usually small, but the
 planner only knows its estimated size, which for an aggregate over a large
 input is the input's size; it then plans a sort-merge join and shuffles the
 row-sized side, and adaptive execution can switch to a broadcast only after
-that shuffle has been written.  :func:`small_side` stores the derived table
-once (a checkpoint in the shared folder), counts its rows, and marks it for
-broadcast only when the count is within a bound; a larger table stays a
-plain join side, so nothing unbounded is ever broadcast.
+that shuffle has been written.  :func:`small_side` materialises the derived
+table once (persisted, so the count and the join read the same rows),
+counts its rows in the same job, and marks it for broadcast only when the
+count is within a bound; a larger table is released and stays a plain join
+side, so nothing unbounded is ever broadcast.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcube.session import shared_dir
-
 # Broadcast bound in rows; the derived tables joined this way are a few
 # columns wide, so this keeps a broadcast well below a hundred megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
 def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` stored once, hinted for broadcast when it has at most ``max_rows`` rows."""
-    shared_dir(df.sparkSession)
-    pinned = df.checkpoint(eager=True)
-    return F.broadcast(pinned) if pinned.count() <= max_rows else pinned
+    """``df`` materialised once, hinted for broadcast when it has at most ``max_rows`` rows."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
