@@ -43,7 +43,7 @@ from starcube.sources import extract_lines
 from starcube.sources.tables import country_registry, indicator_lines, indicator_rows, regional_extract
 from starcube.sources.warehouse import LoadRejected, WarehouseStore
 from starcube.streaming import rollups, staging
-from starcube.streaming.common import file_stream
+from starcube.streaming.common import file_stream, has_batches
 
 # Bumped whenever the output of a streaming job changes, so that stored
 # progress of an older version is not mistaken for this one's.
@@ -458,6 +458,9 @@ def stream_mortality_rollup(spark: SparkSession, folder: str) -> DataFrame:
                                  T.StructField("source_file", T.StringType())])
     stream = file_stream(spark, folder, rows_schema, "indicator_rows.parquet")
     rollups.live_mortality_rollup(stream, out, checkpoint)
+    if not has_batches(spark, out):
+        # Nothing has streamed in yet: the rollup of no rows is its grand total.
+        return rollups.rollup_from_partials(rollups.tuple_partials(spark.createDataFrame([], rows_schema)))
     return rollups.latest(spark, out, rollups.ROLLUP_SCHEMA)
 
 
@@ -473,6 +476,8 @@ def monthly_cases_by_region_stream(spark: SparkSession, folder: str) -> DataFram
     staged_out, staged_checkpoint = _stream_dirs(spark, "monthly_cases_staging", folder)
     staging.stage_stream(_lines_stream(spark, folder), staged_out, staged_checkpoint)
     out, checkpoint = _stream_dirs(spark, "monthly_cases_by_region_stream", folder)
+    if not has_batches(spark, f"{staged_out}/staged"):
+        return spark.createDataFrame([], rollups.MONTHLY_SCHEMA)
     staged = file_stream(spark, f"{staged_out}/staged", staging.STAGED_SCHEMA)
     rollups.monthly_cases(staged, out, checkpoint)
     return rollups.latest(spark, out, rollups.MONTHLY_SCHEMA)

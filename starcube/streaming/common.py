@@ -23,6 +23,15 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_pat
     return reader.parquet(folder)
 
 
+def has_batches(spark: SparkSession, root: str) -> bool:
+    """True when some micro-batch has written under ``root``."""
+    try:
+        spark.read.parquet(root).schema
+        return True
+    except Exception:
+        return False
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH}={batch_id}"
 
