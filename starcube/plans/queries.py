@@ -47,7 +47,7 @@ from starcube.streaming.common import file_stream, has_batches
 
 # Bumped whenever the output of a streaming job changes, so that stored
 # progress of an older version is not mistaken for this one's.
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 
 def _key(folder: str) -> str:
