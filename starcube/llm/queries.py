@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starcube.llm.mixing import mix_sources
 from starcube.llm.packing import pack_documents
 from starcube.llm.tokens import count_tokens
+from starcube.llm.urls import RULES, judge_pages
 from starcube.sources.tables import read_table
 
 
@@ -29,3 +30,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds 1,024 tokens."""
     return count_tokens(read_table(spark, folder, "documents")).withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+# What may be crawled: (host, path, verdict).
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed, and the rule that says so."""
+    return judge_pages(read_table(spark, folder, "pages"), spark.createDataFrame(URL_RULES, RULES))

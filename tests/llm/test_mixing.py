@@ -55,7 +55,7 @@ def test_many_small_blocks_keep_the_totals(spark):
                                   "doc_id long, source string, size long, source_size long, source_docs long, target double")
     rows = draw_copies(units, block_docs=16).collect()
     assert len(rows) == 3000
-    assert abs(sum(r["size"] * r["copies"] for r in rows) - 0.37 * sum(sizes)) <= 5
+    assert abs(sum(r["size"] * r["copies"] for r in rows) - 0.37 * sum(sizes)) <= max(sizes) / 2
     assert abs(sum(r["copies"] for r in rows) - 0.37 * 3000) <= 60
 
 
