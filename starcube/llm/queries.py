@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcube.llm.fingerprints import fingerprint_edits
 from starcube.llm.mixing import mix_sources
 from starcube.llm.packing import pack_documents
 from starcube.llm.tokens import count_tokens
@@ -45,3 +46,8 @@ URL_RULES = [
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is allowed, and the rule that says so."""
     return judge_pages(read_table(spark, folder, "pages"), spark.createDataFrame(URL_RULES, RULES))
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version of it, with their likeness."""
+    return fingerprint_edits(read_table(spark, folder, "documents"))
