@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcube.llm.fingerprints import fingerprint_edits
+from starcube.llm.lines import without_repeated_lines
 from starcube.llm.mixing import mix_sources
+from starcube.llm.neardup import near_duplicates
 from starcube.llm.packing import pack_documents
 from starcube.llm.tokens import count_tokens
+from starcube.llm.toxicity import held_out, score_toxicity
 from starcube.llm.urls import RULES, judge_pages
+from starcube.llm.vectors import near_duplicate_vectors
 from starcube.sources.tables import read_table
 
 
@@ -51,3 +55,29 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of each document and of an edited version of it, with their likeness."""
     return fingerprint_edits(read_table(spark, folder, "documents"))
+
+
+# Documents that score this high count as toxic.
+TOXIC_FROM = 0.3
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was held out from learning."""
+    scored = score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of nearly equal embeddings of one label."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicate documents that each document belongs to."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without line runs that an earlier document already has."""
+    return without_repeated_lines(read_table(spark, folder, "documents"))
