@@ -119,41 +119,79 @@ def beginnings(word: str) -> list[str]:
     return [word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1)] + [f"{word} "]
 
 
-def learn_cues(texts: list[str], labels: list[int]) -> tuple[dict[str, float], float]:
-    """Beginnings of words that mark toxic texts, with their weights, and the weight of a text without any.
+def learn_cues(texts: list[str], labels: list[int]) -> dict[str, float]:
+    """Beginnings of words that mark toxic texts, with their weights.
 
-    A cue must be far more frequent in toxic texts than chance allows, given
-    how many candidates there are.
+    A cue occurs in at least three toxic texts, and far more of the toxic
+    texts' distinct words begin with it than chance allows, given how many
+    candidates there are.
     """
-    toxic = [set(_WORD.findall(t)) for t, y in zip(texts, labels) if y]
-    clean = [set(_WORD.findall(t)) for t, y in zip(texts, labels) if not y]
-    share = (len(toxic) + 0.5) / (len(texts) + 1)
-    in_toxic = Counter(c for words in toxic for c in {b for w in words for b in beginnings(w)})
-    candidates = {c: n for c, n in in_toxic.items() if n >= 4}
-    in_clean: Counter[str] = Counter()
-    heads = {c[:SHORTEST] for c in candidates}
-    for words in clean:
-        in_clean.update({b for w in words if w[:SHORTEST] in heads or f"{w} "[:SHORTEST] in heads
-                         for b in beginnings(w) if b in candidates})
-    least = 2 * math.log(len(in_toxic) + 1) + 2
+    known = dict(zip(texts, labels))  # equal texts count once
+    toxic, clean = ([set(_WORD.findall(t)) for t, y in known.items() if y == label] for label in (1, 0))
+    in_texts = Counter(b for words in toxic for b in {b for w in words for b in beginnings(w)})
+    candidates = {b for b, n in in_texts.items() if n >= 3}
+    heads = {b[:SHORTEST] for b in candidates}
+    in_toxic, in_clean = (Counter(b for words in side for w in words if f"{w} "[:SHORTEST] in heads
+                                  for b in beginnings(w) if b in candidates) for side in (toxic, clean))
+    toxic_words, clean_words = (sum(map(len, side)) + 1 for side in (toxic, clean))
+    share = toxic_words / (toxic_words + clean_words)
+    least = 2 * math.log(len(in_texts) + 1) + 2
     cues = {}
-    for cue, n in candidates.items():
-        m = in_clean[cue]
-        evidence = 2 * (n * math.log(n / ((n + m) * share)) + (m and m * math.log(m / ((n + m) * (1 - share)))))
-        weight = math.log((n + 0.5) / (len(toxic) + 1)) - math.log((m + 0.5) / (len(clean) + 1))
-        if weight > 1 and evidence >= least:
-            cues[cue] = (evidence, weight)
+    for cue in candidates:
+        n, m = in_toxic[cue], in_clean[cue]
+        surprise = 2 * (n * math.log(n / ((n + m) * share)) + (m and m * math.log(m / ((n + m) * (1 - share)))))
+        weight = math.log((n + 0.5) / toxic_words) - math.log((m + 0.5) / clean_words)
+        if weight > 1 and surprise >= least:
+            cues[cue] = (surprise, weight)
     strongest = sorted(cues, key=lambda c: (-cues[c][0], c))[:MAX_CUES]
-    return {c: cues[c][1] for c in strongest}, math.log(share / (1 - share)) - 1
-
-
-def toxicity(text: str, cues: dict[str, float], heads: frozenset[str], bias: float) -> float:
-    """Probability that a restored text is toxic: each distinct word adds the weight of its best cue."""
-    total = bias
-    for word in set(_WORD.findall(text)):
-        if word[:SHORTEST] in heads:
-            total += max((cues.get(b, 0.0) for b in beginnings(word)), default=0.0)
-    return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
+    return {c: cues[c][1] for c in strongest}
+
+
+def evidence(text: str, cues: dict[str, float], heads: frozenset[str]) -> list[float]:
+    """What speaks for toxicity in a restored text: 1, the sum of its distinct words' best cues,
+    the strongest of them, their share of the words, and the text's length on a log scale."""
+    words = set(_WORD.findall(text))
+    found = [max((cues.get(b, 0.0) for b in beginnings(w)), default=0.0) for w in words if w[:SHORTEST] in heads]
+    total = min(sum(found), 30.0)
+    return [1.0, total, max(found, default=0.0), 10 * total / (len(words) + 10), math.log1p(len(words)) * bool(total)]
+
+
+class Classifier:
+    """A logistic model of the evidence in a text."""
+
+    def __init__(self, texts: list[str], labels: list[int]):
+        # The weights are fitted to texts that the cues were not learned from.
+        half = learn_cues(texts[::2], labels[::2])
+        heads = frozenset(c[:SHORTEST] for c in half)
+        x = np.array([evidence(t, half, heads) for t in texts[1::2]]).reshape(-1, 5)
+        self.weights = self._fit(x, np.array(labels[1::2], float))
+        self.cues = learn_cues(texts, labels)
+        self.heads = frozenset(c[:SHORTEST] for c in self.cues)
+
+    @staticmethod
+    def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Newton steps, drawn towards the plain sum of the cues where there are few labels."""
+        start = np.array([-3.0, 1.0, 0.0, 0.0, 0.0])
+
+        def loss(w: np.ndarray) -> float:
+            return float(np.logaddexp(0, x @ w).sum() - y @ (x @ w) + ((w - start) ** 2).sum() / 2)
+
+        weights = start.copy()
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            slope = x.T @ (y - p) - (weights - start)
+            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(5), slope)
+            while loss(weights + step) > loss(weights) and np.abs(step).max() > 1e-9:
+                step /= 2
+            weights += step
+            if np.abs(step).max() < 1e-6:
+                break
+        return weights
+
+    def score(self, text: str) -> float:
+        """Probability that a restored text is toxic."""
+        total = float(np.dot(self.weights, evidence(text, self.cues, self.heads)))
+        return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
 
 
 def held_out(doc_id) -> "F.Column":
@@ -184,14 +222,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, columns: list[str] | None
     sample = (docs.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("_id"))
               .select("text", F.col("toxic").cast("int").alias("toxic"))
               .mapInArrow(restore, "text string, toxic int").toPandas())
-    cues, bias = learn_cues(sample["text"].tolist(), sample["toxic"].tolist())
-    heads = frozenset(c[:SHORTEST] for c in cues)
-    learned = docs.sparkSession.sparkContext.broadcast((cues, heads, bias))
+    learned = docs.sparkSession.sparkContext.broadcast(Classifier(sample["text"].tolist(), sample["toxic"].tolist()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(model.value)
         for b in batches:
-            scores = [toxicity(restorer.text(t or ""), *learned.value) for t in b["_text"].to_pylist()]
+            scores = [learned.value.score(restorer.text(t or "")) for t in b["_text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([b["_row"], pa.array(scores, pa.float64())], names=["_row", "_score"])
 
     rows = docs.select(F.struct(*columns).alias("_row"), F.col("text").alias("_text"))
