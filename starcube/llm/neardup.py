@@ -5,8 +5,8 @@ times the mean inverse document frequency of its words, so phrases made of
 common words count little.  Improved consistent weighted sampling draws
 samples that two texts share with a probability equal to their weighted
 Jaccard similarity.  Bands of samples are bucket keys.  In every bucket the
-texts are compared with its smallest and largest member, and those that match
-neither meet again among themselves, until nobody is left to compare with.
+texts are compared with its smallest and largest member, and those connected
+with neither meet again among themselves, until nobody is left to compare with.
 No bucket is expanded into pairs.
 """
 
@@ -93,10 +93,10 @@ def band_keys(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
         h = hashes[start:start + _SHINGLES_AT_ONCE]
         log_weight = np.log(weights[start:start + _SHINGLES_AT_ONCE])
-        random = (h * _ODD[:, None]) >> np.uint64(48)
-        rate, shift = _RATE[random], _SHIFT[random]
+        random = ((h * _ODD[:, None]) >> np.uint64(48)).view(np.int64)
+        rate, shift = _RATE.take(random), _SHIFT.take(random)
         steps = np.floor(log_weight / rate + shift)
-        value = _LOG_C[random] - rate * (steps - shift) - rate
+        value = _LOG_C.take(random) - rate * (steps - shift) - rate
         at = value.argmin(axis=1)
         low = value[rows, at]
         found = (h[at] ^ steps[rows, at].astype(np.int64).astype(np.uint64)) * _MIX
@@ -175,12 +175,13 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         outer = members.where("id != low and id != high").select(F.col("id").alias("a"), F.col("high").alias("b"))
         found = stored(_verified(inner.unionByName(outer).distinct(), compared, rarity, threshold), "near-links")
         links.append(found)
-        # Who matches an end of the bucket is done there; so are the ends.
-        by_low = found.select(F.col("a").alias("low"), F.col("b").alias("id"), F.lit(True).alias("with_low"))
-        by_high = found.select(F.col("b").alias("high"), F.col("a").alias("id"), F.lit(True).alias("with_high"))
-        left = (members.where("id != low and id != high").join(by_low, ["low", "id"], "left")
-                .join(by_high, ["high", "id"], "left").where("with_low is null and with_high is null")
-                .select("id", *bucket))
+        # Who is connected with an end of the bucket is done there; so are the ends.
+        roots = stored(connected_components(reduce(DataFrame.unionByName, links)), "near-roots")
+        left = members.where("id != low and id != high")
+        for name in ("id", "low", "high"):
+            of = roots.select(F.col("id").alias(name), F.col("component").alias(f"{name}_root"))
+            left = left.join(of, name, "left").withColumn(f"{name}_root", F.coalesce(f"{name}_root", name))
+        left = left.where("id_root != low_root and id_root != high_root").select("id", *bucket)
     classes = copies.select("doc_id", "id")
     # A document whose rows hold several texts connects their classes.
     links.append(classes.where("doc_id != id").select(F.col("id").alias("a"), F.col("doc_id").alias("b")))

@@ -14,6 +14,7 @@ from starcube.llm.lines import without_repeated_lines
 from starcube.llm.mixing import mix_sources
 from starcube.llm.neardup import near_duplicates
 from starcube.llm.packing import pack_documents
+from starcube.llm.passages import without_repeated_passages
 from starcube.llm.tokens import count_tokens
 from starcube.llm.toxicity import held_out, score_toxicity
 from starcube.llm.urls import RULES, judge_pages
@@ -81,3 +82,8 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without line runs that an earlier document already has."""
     return without_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document keeps without passages of 50 words that an earlier one has."""
+    return without_repeated_passages(read_table(spark, folder, "documents"), with_text=False)
