@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from starcube.layout import SOURCE_COLUMNS, TEXT_LIMITS
 
-# One field: a quoted run (with "" escapes) or an unquoted run without commas
-# or quotes, starting at the line start or after a comma and ending before a
-# comma or the line end.  The look-behind keeps empty fields countable.
-CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,"]*)(?=,|$)'
+# One field: a quoted run (with "" escapes) up to a comma or the line end, or
+# else a run without commas, in which a stray quote is ordinary text.  It
+# starts at the line start or after a comma, which keeps empty fields
+# countable.  No part gives characters back, so long fields need no deep stack.
+CSV_FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 # A whole number, blanks allowed around it.
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"

@@ -40,7 +40,7 @@ from starcube.layout import (
 )
 from starcube.operators.dimensions import dimension_tuples, first_rows
 from starcube.operators.keys import dense_ids
-from starcube.operators.sizing import small_side
+from starcube.operators.sizing import written_side
 
 
 def all_not_null(columns: list[str]):
@@ -74,9 +74,8 @@ def lookup_country(rows: DataFrame, countries: DataFrame) -> DataFrame:
 
     The tuple's attributes replace the row's own region, HDI category,
     urbanization and GDP.  When ``rows`` are row-sized, pass the country side
-    through :func:`starcube.operators.sizing.small_side`, so that it is
-    broadcast after a size check and a country holding a large share of the
-    rows does not skew the join.
+    through :func:`starcube.operators.sizing.written_side`, so that
+    Spark knows its size and can broadcast it.
     """
     own = {"region", "hdi_category", "urbanization_rate", "gdp_per_capita"}
     left = rows.drop(*[c for c in rows.columns if c in own])
@@ -86,7 +85,7 @@ def lookup_country(rows: DataFrame, countries: DataFrame) -> DataFrame:
 def fact_rows_full_keys(source: DataFrame, row_id: str = "source_row") -> DataFrame:
     """Returned rows of the full-key fact: ``row_id``, the matched country tuple, year and measures."""
     eligible = full_key_eligible(source).select(row_id, "country", *MEASURES)
-    joined = lookup_country(eligible, small_side(country_tuples(source)))
+    joined = lookup_country(eligible, written_side(country_tuples(source)))
     return joined.select(row_id, *[_fact_col(c) for c in FACT_ROW_COLUMNS])
 
 
@@ -115,7 +114,7 @@ def with_partial_matches(source: DataFrame, rows: DataFrame | None = None) -> Da
     Match counts are computed over the whole ``source``; ``rows`` (default:
     the source itself) are the rows to annotate.
     """
-    factors, care = (small_side(t) for t in partial_match_counts(source))
+    factors, care = (written_side(t) for t in partial_match_counts(source))
     base = partial_key_eligible(rows if rows is not None else source)
     return (
         base.join(factors, list(DIM_HEALTH_FACTORS.partial_lookup), "inner")
@@ -128,13 +127,16 @@ def fact_rows_partial_keys(source: DataFrame, row_id: str = "source_row") -> Dat
     """Returned rows of the partial-key fact, one per combination of matches.
 
     The m x n copies of a source row are identical in every returned column,
-    so they are produced by exploding a count rather than by joining the
-    source with the dimensions.
+    so they are produced by exploding the two counts one after the other
+    rather than by joining the source with the dimensions.
     """
-    countries = small_side(first_rows(source, DIM_COUNTRY, row_id))
-    rows = with_partial_matches(source).select(row_id, "country", "fact_rows", *MEASURES)
+    countries = written_side(first_rows(source, DIM_COUNTRY, row_id))
+    rows = with_partial_matches(source).select(
+        row_id, "country", "factor_matches", "healthcare_matches", *MEASURES)
     joined = lookup_country(rows, countries)
-    exploded = joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("fact_rows").cast("int"))))
+    exploded = joined
+    for matches in ("factor_matches", "healthcare_matches"):
+        exploded = exploded.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), matches)))
     return exploded.select(row_id, *[_fact_col(c) for c in FACT_ROW_COLUMNS])
 
 

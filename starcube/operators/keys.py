@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcube.operators.sizing import small_side
+from starcube.operators.sizing import written_side
 from starcube.session import shared_dir
 
 _PID = "__pid"
@@ -74,11 +74,10 @@ def first_row_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
     ``order_col`` must be unique.  The lowest value per key is an ordinary
     hash aggregate, combined map-side, so a key holding a large share of the
     rows does not land whole in one task; the chosen rows are then picked by
-    a join with that one-row-per-key table (NULL keys match each other),
-    broadcast after a size check.
+    a join with that one-row-per-key table (NULL keys match each other).
     """
     firsts = df.groupBy(*keys).agg(F.min(order_col).alias("__first"))
-    right = small_side(firsts.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__first"))
+    right = written_side(firsts.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__first"))
     cond = df[order_col] == right["__first"]
     for k in keys:
         cond = cond & df[k].eqNullSafe(right[f"__k_{k}"])

@@ -21,7 +21,7 @@ from starcube.layout import (
     TEXT_LIMITS,
 )
 from starcube.operators.olap import rollup_agg, rows
-from starcube.operators.sizing import small_side
+from starcube.operators.sizing import written_side
 
 
 def unpivot_counts(agg_row: DataFrame, names: Sequence[str], value: str, extra: Sequence[str] = ()) -> DataFrame:
@@ -91,10 +91,8 @@ def _top(ranked: DataFrame, value: str, limit: int) -> DataFrame:
 def top_countries_by_rows(source: DataFrame, limit: int = 10) -> DataFrame:
     """The countries (exact text) with the most rows, ties by name; ``share`` of all rows."""
     per_country = source.groupBy("country").agg(F.count(F.lit(1)).alias("rows"))
-    # One row per reported spelling: the total over it is a window on a small table.
-    with_total = per_country.withColumn("__total", F.sum("rows").over(Window.partitionBy()))
-    top = _top(with_total.filter(F.col("country").isNotNull()), "rows", limit)
-    return top.select("rank", "country", "rows", (F.col("rows") / F.col("__total")).alias("share"))
+    top = _top(per_country.filter(F.col("country").isNotNull()), "rows", limit)
+    return top.select("rank", "country", "rows", (F.col("rows") / F.lit(source.count())).alias("share"))
 
 
 def top_countries_by_cases(source: DataFrame, limit: int = 10) -> DataFrame:
@@ -184,7 +182,7 @@ def stratified_sample(source: DataFrame, stratum: str, per_stratum: int = 100, r
         row_id, stratum, _unit_hash(F.col(row_id), seed).alias("__u"))
     # One row per stratum; stored (and broadcast after a size check) so that
     # each round reuses it without a scan.
-    counts = small_side(keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("__r")))
+    counts = written_side(keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("__r")))
     k = float(per_stratum)
     margin = 1.0
     picked = None
@@ -211,6 +209,6 @@ def stratified_sample(source: DataFrame, stratum: str, per_stratum: int = 100, r
         picked = good if picked is None else picked.unionByName(good)
         if short.limit(1).count() == 0:
             break
-        pending = small_side(counts.join(short, stratum, "left_semi"))
+        pending = written_side(counts.join(short, stratum, "left_semi"))
         margin *= 4.0
     return picked.select(row_id, stratum)

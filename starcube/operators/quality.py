@@ -61,26 +61,6 @@ def check_primary_key(df: DataFrame, key: str) -> DataFrame:
     return counts.filter(F.col(key).isNull() | (F.col("count") > 1))
 
 
-def check_dense_key(df: DataFrame, key: str) -> DataFrame:
-    """One row when ``key`` is not exactly the numbers 1..n (n = row count), no rows otherwise.
-
-    Meant for keys numbered by :func:`starcube.operators.keys.dense_ids` on
-    large tables: it compares count, minimum, maximum and the sums of the keys
-    and of their squares with those of 1..n in a single pass, so it needs no
-    shuffle of the table, unlike :func:`check_primary_key`.
-    """
-    k = F.col(key).cast("decimal(38,0)")
-    stats = df.agg(
-        F.count(F.lit(1)).cast("decimal(38,0)").alias("n"), F.count(key).alias("filled"),
-        F.min(key).alias("lo"), F.max(key).alias("hi"),
-        F.sum(k).alias("s1"), F.sum(k * k).alias("s2"))
-    n = F.col("n")
-    ok = ((F.col("filled") == n) & (n == 0)) | (
-        (F.col("filled") == n) & (F.col("lo") == 1) & (F.col("hi") == n)
-        & (F.col("s1") == n * (n + 1) / 2) & (F.col("s2") == n * (n + 1) * (2 * n + 1) / 6))
-    return stats.filter(~F.coalesce(ok, F.lit(False)))
-
-
 def check_foreign_key(fact: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
     """Fact rows whose non-NULL ``key`` has no row in ``dim``."""
     right = dim.select(F.col(dim_key or key).alias(key)).distinct()

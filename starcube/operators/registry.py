@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcube.functions.names import normalized_name
-from starcube.operators.sizing import small_side
+from starcube.operators.sizing import written_side
 
 
 def registry_names(registry: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def spelling_map(source: DataFrame, registry: DataFrame) -> DataFrame:
 
 def conform_country_names(source: DataFrame, registry: DataFrame, row_id: str = "source_row") -> DataFrame:
     """Every row with its reported ``country``, registry ``country_code`` and ``canonical_name``."""
-    mapping = small_side(spelling_map(source, registry).select("country", "country_code", "canonical_name"))
+    mapping = written_side(spelling_map(source, registry).select("country", "country_code", "canonical_name"))
     return source.select(row_id, "country").join(mapping, "country", "left").select(
         row_id, "country", "country_code", "canonical_name")
 

@@ -1,32 +1,23 @@
-"""Size-checked broadcasts for joins of row-sized data with small derived tables.
+"""Derived join sides of known size.
 
 A table derived by aggregation (country tuples, per-country first rows,
 match counts, spelling maps, delivery verdicts) is usually small, but the
 planner only knows its estimated size, which for an aggregate over a large
-input is the input's size; it then plans a sort-merge join and shuffles the
-row-sized side, and adaptive execution can switch to a broadcast only after
-that shuffle has been written.  :func:`small_side` materialises the derived
-table once (persisted, so the count and the join read the same rows),
-counts its rows in the same job, and marks it for broadcast only when the
-count is within a bound; a larger table is released and stays a plain join
-side, so nothing unbounded is ever broadcast.
+input is the input's size.  Written once and read back, it has its real size,
+and Spark chooses between a broadcast and a sort-merge join itself.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Broadcast bound in rows; the derived tables joined this way are a few
-# columns wide, so this keeps a broadcast well below a hundred megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
+from starcube.session import job_dir
 
 
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` materialised once, hinted for broadcast when it has at most ``max_rows`` rows."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
+def written_side(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder under the shared folder and read back from there."""
+    path = job_dir(df.sparkSession, "join-sides", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -43,7 +43,7 @@ from starcube.sources import extract_lines
 from starcube.sources.tables import country_registry, indicator_lines, indicator_rows, regional_extract
 from starcube.sources.warehouse import LoadRejected, WarehouseStore
 from starcube.streaming import rollups, staging
-from starcube.streaming.common import file_stream, has_batches
+from starcube.streaming.common import file_stream, has_batches, table_stream
 
 # Bumped whenever the output of a streaming job changes, so that stored
 # progress of an older version is not mistaken for this one's.
@@ -434,7 +434,7 @@ def _stream_dirs(spark: SparkSession, name: str, folder: str) -> tuple[str, str]
 
 
 def _lines_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return file_stream(spark, folder, staging.LINES_SCHEMA, "indicator_lines.parquet")
+    return table_stream(spark, folder, "indicator_lines", staging.LINES_SCHEMA)
 
 
 def stream_stage_extract_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -456,7 +456,7 @@ def stream_mortality_rollup(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, "stream_mortality_rollup", folder)
     rows_schema = source_schema([T.StructField("source_row", T.LongType()),
                                  T.StructField("source_file", T.StringType())])
-    stream = file_stream(spark, folder, rows_schema, "indicator_rows.parquet")
+    stream = table_stream(spark, folder, "indicator_rows", rows_schema)
     rollups.live_mortality_rollup(stream, out, checkpoint)
     if not has_batches(spark, out):
         # Nothing has streamed in yet: the rollup of no rows is its grand total.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starcube.functions.csvfields import csv_tokens, field_is_bad, field_value, field_values, typed_record
 from starcube.layout import SOURCE_COLUMNS, SOURCE_NAMES, TEXT_LIMITS
-from starcube.operators.sizing import small_side
+from starcube.operators.sizing import written_side
 
 DELIVERY = ["file_name", "received_at"]
 FIELD_COUNT = len(SOURCE_COLUMNS)
@@ -94,7 +94,7 @@ def staged_records(lines: DataFrame, extra: tuple[str, ...] = (), clean: DataFra
     recs = parsed_records(lines)
     if clean is None:
         clean = delivery_verdicts(lines).filter("clean").select(*DELIVERY)
-    kept = recs.join(small_side(clean), DELIVERY, "left_semi")
+    kept = recs.join(written_side(clean), DELIVERY, "left_semi")
     return kept.select(*DELIVERY, "line_no", *extra, *SOURCE_NAMES)
 
 

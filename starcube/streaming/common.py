@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,13 +24,29 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_pat
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    """Table ``name`` of ``folder`` as a stream, whether it is one file or a folder of part files."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if any(f.endswith(f"/{name}.parquet") for f in files):
+        return file_stream(spark, folder, schema, f"{name}.parquet")
+    return file_stream(spark, path, schema)
+
+
+def _nothing_there(error: AnalysisException) -> bool:
+    """Whether reading failed only because no batch has written yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def has_batches(spark: SparkSession, root: str) -> bool:
     """True when some micro-batch has written under ``root``."""
     try:
         spark.read.parquet(root).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if _nothing_there(error):
+            return False
+        raise
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -61,8 +78,10 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: i
     try:
         df = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])).parquet(root)
         df.schema  # resolves the folder listing
-    except Exception:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if _nothing_there(error):
+            return spark.createDataFrame([], schema)
+        raise
     if before is not None:
         df = df.filter(F.col(BATCH) < F.lit(before))
     return df.select(*[f.name for f in schema.fields])
@@ -73,8 +92,10 @@ def read_latest_batch(spark: SparkSession, root: str, schema: T.StructType) -> D
     try:
         df = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])).parquet(root)
         latest = df.agg(F.max(BATCH)).collect()[0][0]
-    except Exception:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if _nothing_there(error):
+            return spark.createDataFrame([], schema)
+        raise
     if latest is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(batch_folder(root, latest))

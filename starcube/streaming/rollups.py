@@ -69,7 +69,7 @@ def rollup_from_partials(partials: DataFrame) -> DataFrame:
         F.sum("n").alias("n"), F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"),
         F.sum("mortality_sum").alias("mortality_sum"), F.sum("mortality_n").alias("mortality_n"))
     tuples = named.select("country", "region", "hdi_category")
-    fact = per_country.join(tuples, "country")
+    fact = per_country.filter("n > 0").join(tuples, "country")
     return rollup_agg(fact, ["region", "hdi_category"], [
         rows("n").alias("countries"),
         F.sum("cases").cast("long").alias("total_cases"),

@@ -44,13 +44,10 @@ def test_country_dimension_of_partial_keys_has_one_row_per_name(spark, small):
     assert dim.filter(F.col("country_name").isNull()).count() == 0
 
 
-def test_dense_key_check(spark):
-    from starcube.operators.quality import check_dense_key
-
-    good = spark.range(1, 1001).withColumnRenamed("id", "k")
-    assert check_dense_key(good, "k").count() == 0
-    assert check_dense_key(good.limit(0), "k").count() == 0
-    dup = good.filter("k != 7").union(spark.createDataFrame([(8,)], "k long"))
-    assert check_dense_key(dup, "k").count() == 1
-    gap = good.filter("k != 1000")
-    assert check_dense_key(gap.union(spark.createDataFrame([(1001,)], "k long")), "k").count() == 1
+def test_primary_key_check_finds_duplicates_with_the_right_sums(spark):
+    from starcube.operators.quality import check_primary_key
+
+    # These have the same count, ends, sum and sum of squares as 1..10.
+    keys = spark.createDataFrame([(k,) for k in (1, 1, 4, 5, 5, 6, 6, 8, 9, 10)], "k long")
+    assert {r["k"] for r in check_primary_key(keys, "k").collect()} == {1, 5, 6}
+    assert check_primary_key(spark.range(1, 11).toDF("k"), "k").count() == 0
