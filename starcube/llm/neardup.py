@@ -38,12 +38,14 @@ BLOCK_TEXTS = 256
 # Document frequencies are kept per slot of a table of this size.
 WORD_SLOTS = 2**18
 _RANDOMS = 2**16
-_SHINGLES_AT_ONCE = 2**15
+_SHINGLES_AT_ONCE = 2**10  # the samples' arrays stay in the processor's cache
 
 _rng = np.random.default_rng(20)
 _RATE = _rng.gamma(2, 1, _RANDOMS).astype(np.float32)
 _LOG_C = np.log(_rng.gamma(2, 1, _RANDOMS)).astype(np.float32)
 _SHIFT = _rng.random(_RANDOMS).astype(np.float32)
+_PER_RATE = 1 / _RATE
+_OFFSET = _LOG_C - _RATE + _RATE * _SHIFT
 _ODD = _rng.integers(1, 2**62, BANDS * SAMPLES_PER_BAND, np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # 2**64 over the golden ratio, spreads hashes over all bits
 
@@ -100,9 +102,11 @@ def consistent_samples(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
         h = hashes[start:start + _SHINGLES_AT_ONCE]
         log_weight = np.log(weights[start:start + _SHINGLES_AT_ONCE])
         random = ((h * _ODD[:, None]) >> np.uint64(48)).view(np.int64)
-        rate, shift = _RATE.take(random), _SHIFT.take(random)
-        steps = np.floor(log_weight / rate + shift)
-        value = _LOG_C.take(random) - rate * (steps - shift) - rate
+        steps = _PER_RATE.take(random)
+        steps *= log_weight
+        steps += _SHIFT.take(random)
+        np.floor(steps, out=steps)
+        value = _OFFSET.take(random) - _RATE.take(random) * steps
         at = value.argmin(axis=1)
         low = value[rows, at]
         found = (h[at] ^ steps[rows, at].astype(np.int64).astype(np.uint64)) * _MIX
