@@ -126,14 +126,20 @@ def learn_cues(texts: list[str], labels: list[int]) -> dict[str, float]:
     texts' distinct words begin with it than chance allows, given how many
     candidates there are.
     """
-    known = dict(zip(texts, labels))  # equal texts count once
-    toxic, clean = ([set(_WORD.findall(t)) for t, y in known.items() if y == label] for label in (1, 0))
-    in_texts = Counter(b for words in toxic for b in {b for w in words for b in beginnings(w)})
+    in_texts, toxic, clean = Counter(), Counter(), Counter()
+    for text, label in dict(zip(texts, labels)).items():  # equal texts count once
+        words = set(_WORD.findall(text))
+        (toxic if label else clean).update(words)
+        if label:
+            in_texts.update({b for w in words for b in beginnings(w)})
     candidates = {b for b, n in in_texts.items() if n >= 3}
     heads = {b[:SHORTEST] for b in candidates}
-    in_toxic, in_clean = (Counter(b for words in side for w in words if f"{w} "[:SHORTEST] in heads
-                                  for b in beginnings(w) if b in candidates) for side in (toxic, clean))
-    toxic_words, clean_words = (sum(map(len, side)) + 1 for side in (toxic, clean))
+    in_toxic, in_clean = Counter(), Counter()
+    for side, found in ((toxic, in_toxic), (clean, in_clean)):
+        for word, n in side.items():
+            if f"{word} "[:SHORTEST] in heads:
+                found.update({b: n for b in beginnings(word) if b in candidates})
+    toxic_words, clean_words = toxic.total() + 1, clean.total() + 1
     share = toxic_words / (toxic_words + clean_words)
     least = 2 * math.log(len(in_texts) + 1) + 2
     cues = {}
