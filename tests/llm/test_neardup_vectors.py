@@ -8,7 +8,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from starcube.llm.neardup import near_duplicates, weighted_jaccard, weighted_shingles, without_near_duplicates, word_frequencies
+from starcube.llm.neardup import (BANDS, LIKELY_SAMPLES, band_keys, likely_pairs, near_duplicates, weighted_jaccard,
+                                  weighted_shingles, without_near_duplicates, word_frequencies)
 from starcube.llm.vectors import near_duplicate_vectors
 
 
@@ -59,6 +60,29 @@ def test_text_classes_like_all_pairs(make_docs):
     assert {r["doc_id"] for r in kept.collect()} == set(expected.values())
 
 
+def test_blocks_meet_every_likely_pair_once():
+    rng = np.random.default_rng(5)
+    samples = np.repeat(rng.integers(0, 2**32, (6, 64), np.uint32), 10, axis=0)
+    changed = rng.random(samples.shape) < rng.choice([0.05, 0.2, 0.3], (60, 1))
+    samples[changed] = rng.integers(0, 2**32, int(changed.sum()), np.uint32)
+    keys, roots = np.stack([band_keys(s) for s in samples]), np.arange(60)
+    roots[1] = roots[0]  # connected before
+    sides = rng.integers(0, 3, 60)
+    met = []
+    for band in range(BANDS):
+        for key in np.unique(keys[:, band]):
+            for low in range(3):
+                for high in range(low, 3):
+                    block = np.flatnonzero((keys[:, band] == key) & np.isin(sides, [low, high]))
+                    if low != high and len(set(sides[block])) < 2 or not len(block):
+                        continue
+                    i, j = likely_pairs(samples[block], roots[block], sides[block], band)
+                    met += [tuple(sorted(p)) for p in zip(block[i].tolist(), block[j].tolist())]
+    expected = {(i, j) for j in range(60) for i in range(j) if roots[i] != roots[j]
+                and (keys[i] == keys[j]).any() and (samples[i] == samples[j]).sum() >= LIKELY_SAMPLES}
+    assert len(expected) > 20 and len(met) == len(set(met)) and set(met) == expected
+
+
 def test_no_documents(make_docs):
     assert near_duplicates(make_docs([])).count() == 0
     assert near_duplicates(make_docs([None, ""])).where("kept").count() == 2
