@@ -152,15 +152,16 @@ def lookup_key(rows: DataFrame, dim_table: DataFrame, dim: Dimension, partial: b
 
 
 def keyed_fact_rows(source: DataFrame, dims: dict[str, DataFrame], partial: bool = False,
-                    row_id: str = "source_row") -> DataFrame:
+                    row_id: str = "source_row",
+                    dimensions: tuple[Dimension, ...] = STAR_DIMENSIONS) -> DataFrame:
     """Fact rows with ``row_id``, the four foreign keys, year and the measures, not yet numbered."""
     needed = set(MEASURES) | {row_id}
-    for d in STAR_DIMENSIONS:
+    for d in dimensions:
         needed |= {d.source_of(a) for a in d.lookup}
     rows = source.select(*[c for c in source.columns if c in needed])
-    for d in STAR_DIMENSIONS:
+    for d in dimensions:
         rows = lookup_key(rows, dims[d.name], d, partial=partial and d is not DIM_COUNTRY)
-    keys = [d.key for d in STAR_DIMENSIONS]
+    keys = [d.key for d in dimensions]
     return rows.select(row_id, *keys, F.lit(FACT_YEAR).cast("int").alias("year"), *MEASURES)
 
 

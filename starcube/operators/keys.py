@@ -3,10 +3,10 @@
 ``dense_ids`` numbers rows by their rank in a total order without a global
 single-partition window: rows are range-partitioned and sorted on the order
 columns, each partition is numbered locally, and partition offsets come from
-a table with one row per partition.  Range bounds are sampled, so the sorted
-partitions are checkpointed to the shared folder before they are numbered:
-the local numbering and the partition counts then read the same stored
-partitions, and a lost executor cannot re-split them differently.  Because
+a table with one row per partition.  Range bounds are sampled, so the rows are
+written to the shared folder with their partition and their place in it: the
+ids and the partition counts then come from the same stored rows, and a lost
+executor cannot re-split them differently.  Because
 the ids are ranks in the order, they do not depend on how the input was
 split or read.
 """
@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcube.operators.sizing import written_side
-from starcube.session import shared_dir
 
 _PID = "__pid"
 _POS = "__pos"
@@ -40,14 +39,12 @@ def dense_ids(df: DataFrame, id_col: str, order_by: Sequence[str | Column], star
     of ranges; by default it follows ``spark.sql.shuffle.partitions`` and
     adaptive execution.
     """
-    shared_dir(df.sparkSession)
     order = _order(order_by)
     # Without an explicit count adaptive execution may merge neighbouring
     # ranges, which keeps the global order.
     ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
-    pinned = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
-    ranged = (
-        pinned
+    ranged = written_side(
+        ranged.sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
     )

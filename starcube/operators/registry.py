@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcube.functions.averages import unrounded_mean
 from starcube.functions.names import normalized_name
 from starcube.operators.sizing import written_side
 
@@ -73,3 +74,61 @@ def registry_attribute_mismatches(source: DataFrame, registry: DataFrame) -> Dat
         F.col("__reg_hdi")) | F.col("region").isNull() | F.col("hdi_category").isNull()
     return (matched.filter(differs).groupBy("country_code", "region", "hdi_category")
             .agg(F.sum("__n").cast("long").alias("rows")))
+
+
+def country_spelling_suggestions(source: DataFrame, registry: DataFrame) -> DataFrame:
+    """The registry countries closest to each reported name that matches none, by edit distance.
+
+    Names are compared in normalised form; a country's distance is that of its
+    nearest name or alias, and ties give a row each.  The registry's names
+    (fixed size) reach the distinct unknown names as one array.
+    """
+    names = registry_names(registry).agg(
+        F.collect_list(F.struct("__norm", "country_code", "canonical_name"))).scalar()
+    unknown = written_side(unknown_countries(source, registry).withColumn("__norm", normalized_name("country")))
+    measured = unknown.withColumn("__names", names).withColumn("__near", F.transform("__names", lambda n: F.struct(
+        n["country_code"].alias("country_code"), n["canonical_name"].alias("canonical_name"),
+        F.levenshtein(F.col("__norm"), n["__norm"]).alias("distance"))))
+    least = measured.withColumn("__least", F.array_min(F.transform("__near", lambda n: n["distance"])))
+    closest = F.array_distinct(F.filter("__near", lambda n: n["distance"] == F.col("__least")))
+    return least.select("country", "rows", F.inline(closest)).select(
+        "country", "country_code", "canonical_name", "distance", "rows")
+
+
+# Rates from summed counts: (name, factor, dividend, divisor).
+WEIGHTED_RATES = [
+    ("incidence", 100_000, "breast_cancer_cases", "women_population"),
+    ("death_rate", 100_000, "breast_cancer_deaths", "women_population"),
+    ("fatality", 100, "breast_cancer_deaths", "breast_cancer_cases"),
+]
+# Means of rates as reported: (name, source column).
+REPORTED_RATES = [
+    ("reported_incidence", "cases_per_100k"),
+    ("reported_death_rate", "deaths_per_100k"),
+    ("reported_mortality", "mortality_rate"),
+]
+
+
+def weighted_country_rates(source: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per registry country: rates from summed counts beside the unweighted means of reported rates.
+
+    A rate uses the rows that have both of its counts; it is NULL without such
+    rows or with a divisor of 0.  Countries without records are listed too.
+    """
+    sums = [F.count(F.lit(1)).alias("records")]
+    for name, _, top, bottom in WEIGHTED_RATES:
+        both = F.col(top).isNotNull() & F.col(bottom).isNotNull()
+        sums += [F.sum(F.when(both, F.col(c)).cast("decimal(20,0)")).alias(f"{name}_{part}")
+                 for part, c in (("top", top), ("bottom", bottom))]
+    for name, c in REPORTED_RATES:
+        sums += [F.sum(c).alias(f"{name}_sum"), F.count(c).alias(f"{name}_n")]
+    per_name = written_side(source.filter(F.col("country").isNotNull()).groupBy("country").agg(*sums))
+    known = spelling_map(per_name, registry).filter("country_code IS NOT NULL").select("country", "country_code")
+    per_country = per_name.join(known, "country").groupBy("country_code").agg(
+        *[F.sum(c).alias(c) for c in per_name.columns if c != "country"])
+    rates = [F.when(F.col(f"{name}_bottom") != 0,
+                    F.lit(float(factor)) * F.col(f"{name}_top").cast("double") / F.col(f"{name}_bottom").cast("double"))
+             .alias(name) for name, factor, _, _ in WEIGHTED_RATES]
+    means = [unrounded_mean(F.col(f"{name}_sum"), F.col(f"{name}_n")).alias(name) for name, _ in REPORTED_RATES]
+    return registry.select("country_code", "country_name").join(per_country, "country_code", "left").select(
+        "country_code", "country_name", F.coalesce("records", F.lit(0)).cast("long").alias("records"), *rates, *means)

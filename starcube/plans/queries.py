@@ -10,6 +10,8 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +39,7 @@ from starcube.operators.facts import (
     with_partial_matches,
 )
 from starcube.operators.keys import dense_ids
-from starcube.plans import incremental, regional, summaries, warehouse
+from starcube.plans import conformed, incremental, regional, summaries, warehouse
 from starcube.session import job_dir
 from starcube.sources import extract_lines
 from starcube.sources.tables import country_registry, indicator_lines, indicator_rows, regional_extract
@@ -165,6 +167,16 @@ def risk_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- registry
 
+def country_spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Closest registry countries for every reported name that matches none."""
+    return registry.country_spelling_suggestions(indicator_rows(spark, folder), country_registry(spark, folder))
+
+
+def weighted_country_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates per registry country from summed counts, beside the means of reported rates."""
+    return registry.weighted_country_rates(indicator_rows(spark, folder), country_registry(spark, folder))
+
+
 def conform_country_names(spark: SparkSession, folder: str) -> DataFrame:
     """Registry code and canonical name of every row's reported country."""
     return registry.conform_country_names(indicator_rows(spark, folder), country_registry(spark, folder))
@@ -332,6 +344,51 @@ def incremental_star_update(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.fact_rows(run.read(warehouse.FACT_TABLE), run.read(DIM_COUNTRY.name))
 
 
+def warehouse_partial_keys_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the partial-key star from the rows that have a country; return its facts with all attributes."""
+    store = WarehouseStore(spark, job_dir(spark, "warehouse_partial_keys_quarantine", _key(folder)))
+    return warehouse.star_rows(warehouse.load_partial_keys_with_quarantine(indicator_rows(spark, folder), store))
+
+
+def conformed_country_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star whose country dimension is the registry; return its fact rows."""
+    store = WarehouseStore(spark, job_dir(spark, "conformed_country_warehouse", _key(folder)))
+    return conformed.conformed_fact_rows(conformed.load_conformed_star(
+        indicator_rows(spark, folder), country_registry(spark, folder), store))
+
+
+def csv_files_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the staged rows as CSV files, load the full-key star from them and return its fact rows."""
+    base = job_dir(spark, "csv_files_to_warehouse", _key(folder))
+    run = warehouse.export_and_load_csv(indicator_rows(spark, folder), f"{base}/csv/{uuid.uuid4().hex}",
+                                        WarehouseStore(spark, base))
+    return warehouse.fact_rows(run.read(warehouse.FACT_TABLE), run.read(DIM_COUNTRY.name),
+                               row_id="record_id").drop("record_id")
+
+
+def outcomes_by_four_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the full-key star and compare outcomes across attributes of its four dimensions."""
+    store = WarehouseStore(spark, job_dir(spark, "outcomes_by_four_dimensions", _key(folder)))
+    return warehouse.outcomes_by_four_dimensions(warehouse.load_full_keys(indicator_rows(spark, folder), store))
+
+
+def summary_partials(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the full-key fact statistics and the summaries derived from them; return the statistics."""
+    store = WarehouseStore(spark, job_dir(spark, "summary_partials", _key(folder)))
+    return warehouse.load_summary_partials(indicator_rows(spark, folder), store).read("summary_partials")
+
+
+def remove_replaced_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the full-key warehouse twice, remove what was replaced, and count the rows of what is left."""
+    store = WarehouseStore(spark, job_dir(spark, "remove_replaced_tables", _key(folder), uuid.uuid4().hex))
+    for _ in range(2):
+        warehouse.load_full_keys(indicator_rows(spark, folder), store)
+    store.remove_replaced(working=warehouse.WORKING_TABLES)
+    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+              for name, path in store.stored_tables()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 # ---------------------------------------------------------------- extract lines
 
 def stage_extract_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,6 +483,13 @@ def regional_star(spark: SparkSession, folder: str) -> DataFrame:
     return regional.regional_star_rows(run)
 
 
+def regional_star_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the regional star from the complete rows and set the others aside; return its rows."""
+    store = WarehouseStore(spark, job_dir(spark, "regional_star_quarantine", _key(folder)))
+    return regional.regional_star_rows(
+        regional.load_regional_star_with_quarantine(regional_extract(spark, folder), store))
+
+
 # ---------------------------------------------------------------- streams
 
 def _stream_dirs(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starcube.functions.bands import region_code, region_code_text
 from starcube.operators.keys import dense_ids
+from starcube.operators.sizing import working_files
 from starcube.operators.quality import check_foreign_key, check_not_null, check_primary_key, require
 from starcube.sources.csv import write_indexed_csv
 from starcube.sources.warehouse import LoadRejected, WarehouseRun, WarehouseStore
@@ -21,6 +22,7 @@ PERSON = ["ACCESS_TO_CARE", "EDUCATION_LEVEL"]
 REGION = ["REGION", "URBANIZATION_RATE", "GDP_PER_CAPITA"]
 POPULATION = ["HEALTHCARE_EXPENDITURE", "SURVIVAL_RATE", "BREAST_CANCER_CASES", "BREAST_CANCER_DEATHS"]
 REQUIRED = PERSON + REGION + POPULATION
+MAX_EDUCATION_LEVEL = 255
 
 # (table, foreign key in the fact, attributes)
 DIMENSIONS = [
@@ -99,8 +101,34 @@ def load_regional_star(extract: DataFrame, store: WarehouseStore) -> WarehouseRu
     """Load the regional star; any NULL or NaN in a required column rejects the load unwritten."""
     if required_nulls(extract).limit(1).count() > 0:
         raise LoadRejected("a required column of the regional star holds NULL or NaN")
+    return _publish_star(extract, store.begin())
+
+
+def load_regional_star_with_quarantine(extract: DataFrame, store: WarehouseStore) -> WarehouseRun:
+    """Load the complete rows of the extract; the others go to table ``quarantine`` with the reasons.
+
+    A row is incomplete if a required column holds NULL or NaN, its education
+    level is longer than 255 characters, or its cases or deaths exceed INT.
+    """
+    doubles = {f.name for f in extract.schema.fields if f.dataType.typeName() in ("double", "float")}
+    problems = [F.when(F.col(c).isNull() | (F.isnan(c) if c in doubles else F.lit(False)), F.lit(f"{c}: missing"))
+                for c in REQUIRED]
+    problems.append(F.when(F.length("EDUCATION_LEVEL") > MAX_EDUCATION_LEVEL, F.lit("EDUCATION_LEVEL: too long")))
+    problems += [F.when(~F.col(c).between(-2**31, 2**31 - 1), F.lit(f"{c}: out of range")) for c in POPULATION[2:]]
+    judged = extract.withColumn("reason", F.nullif(F.concat_ws("; ", *problems), F.lit("")))
     run = store.begin()
-    rows = conformed(extract)
+    run.write("quarantine", judged.filter("reason IS NOT NULL"))
+    return _publish_star(judged.filter("reason IS NULL"), run)
+
+
+def _publish_star(extract: DataFrame, run: WarehouseRun) -> WarehouseRun:
+    with working_files(run.store.spark):
+        _write_checked_star(conformed(extract), run)
+    run.publish()
+    return run
+
+
+def _write_checked_star(rows: DataFrame, run: WarehouseRun) -> None:
     fact = rows.select("ROW_ID", *REQUIRED)
     dims = {}
     for table, fk, attrs in DIMENSIONS:
@@ -117,8 +145,6 @@ def load_regional_star(extract: DataFrame, store: WarehouseStore) -> WarehouseRu
         checks[f"{FACT_TABLE}.fk_{fk}"] = check_foreign_key(stored, dims[table], fk, "id")
         checks[f"{FACT_TABLE}.not_null_{fk}"] = stored.filter(F.col(fk).isNull())
     require(checks)
-    run.publish()
-    return run
 
 
 def regional_star_rows(run: WarehouseRun) -> DataFrame:

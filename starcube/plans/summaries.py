@@ -55,7 +55,21 @@ def full_key_partials(source: DataFrame, keys: dict[str, Column]) -> DataFrame:
                                                 "breast_cancer_cases", "breast_cancer_deaths",
                                                 *_MEANS.values())
     pre = eligible.groupBy("country", *keys).agg(*_partials(None))
-    return lookup_country(pre, country_tuples(source))
+    return with_country_tuples(pre, country_tuples(source))
+
+
+def with_country_tuples(stats: DataFrame, tuples: DataFrame) -> DataFrame:
+    """Fact statistics per ``country`` spread over its tuples' regions and HDI categories.
+
+    Tuples that agree in both count as a weight, so no country brings more
+    rows than it has reported regions and categories.
+    """
+    weights = tuples.groupBy("country_name", "region", "hdi_category").agg(F.count(F.lit(1)).alias("__tuples"))
+    sums = {f"{m}_sum" for m in _MEANS}
+    return stats.join(weights, stats["country"] == weights["country_name"]).select(
+        *[c for c in stats.columns if c not in PARTIAL_SUMS], "country_name", "region", "hdi_category",
+        *[(F.col(c) * F.col("__tuples")).cast("decimal(25,2)" if c in sums else "long").alias(c)
+          for c in PARTIAL_SUMS])
 
 
 def partial_key_partials(source: DataFrame, keys: dict[str, Column], with_country: bool = True,
@@ -73,12 +87,14 @@ def partial_key_partials(source: DataFrame, keys: dict[str, Column], with_countr
 class Partials:
     """Fact statistics already aggregated per reported country and band keys, with the country rows to attach.
 
+    Without ``countries`` the statistics already have a region and an HDI category.
+
     A warehouse load computes these once (one pass over the source, stored as
     a table) and derives all of its summaries from them.
     """
 
     stats: DataFrame
-    countries: DataFrame
+    countries: DataFrame | None = None
 
 
 def full_key_bands() -> dict[str, Column]:
@@ -138,9 +154,11 @@ def _from_partials(partials: Partials, keys: dict[str, Column], with_country: bo
 
 
 def _full_key_input(source: DataFrame | None, keys: dict[str, Column], partials: Partials | None) -> DataFrame:
-    if partials is not None:
-        return _from_partials(partials, keys)
-    return full_key_partials(source, keys)
+    if partials is None:
+        return full_key_partials(source, keys)
+    if partials.countries is None:
+        return partials.stats
+    return with_country_tuples(_from_partials(partials, keys, with_country=False), partials.countries)
 
 
 def _partial_key_input(source: DataFrame | None, keys: dict[str, Column], partials: Partials | None,
@@ -150,6 +168,34 @@ def _partial_key_input(source: DataFrame | None, keys: dict[str, Column], partia
     return partial_key_partials(source, keys, with_country, row_id)
 
 
+# Stored names of the statistics, in table order.
+STATISTICS = {"n": "facts", "cases": "total_cases", "deaths": "total_deaths",
+              "mortality_sum": "mortality_sum", "mortality_n": "mortality_count",
+              "survival_sum": "survival_sum", "survival_n": "survival_count",
+              "incidence_sum": "incidence_sum", "incidence_n": "incidence_count"}
+
+
+def summary_partials(source: DataFrame) -> DataFrame:
+    """Full-key fact statistics per country, region, HDI category, education level and band.
+
+    The four full-key summaries follow from this table alone.
+    """
+    stats = with_country_tuples(full_key_stats(source), country_tuples(source))
+    return stats.select("country_name", "region", "hdi_category", *full_key_bands(),
+                        *[(F.coalesce(c, F.lit(0).cast("long")) if c.endswith("_n") else F.col(c)).alias(name)
+                          for c, name in STATISTICS.items()])
+
+
+def stored_partials(table: DataFrame) -> Partials:
+    """The input of the full-key summaries from a stored :func:`summary_partials` table."""
+    return Partials(table.withColumnsRenamed({name: c for c, name in STATISTICS.items()}))
+
+
+def stored_fact_partials(fact: DataFrame, countries: DataFrame, key: str) -> Partials:
+    """Statistics of a stored fact per row of a country dimension that has a region and an HDI category."""
+    return Partials(fact.groupBy(key).agg(*_partials(None)).join(countries, key))
+
+
 def _total(name: str, out: str) -> Column:
     return F.sum(name).alias(out)
 

@@ -14,9 +14,22 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcube.layout import DIM_COUNTRY, FACT_ROW_COLUMNS, STAR_DIMENSIONS
+from starcube.functions import bands
+from starcube.functions.averages import rounded_mean
+from starcube.layout import (
+    DIM_COUNTRY,
+    DIM_DEMOGRAPHICS,
+    DIM_HEALTH_FACTORS,
+    DIM_HEALTHCARE,
+    FACT_ROW_COLUMNS,
+    MEASURES,
+    SOURCE_NAMES,
+    STAR_DIMENSIONS,
+    TEXT_LIMITS,
+    source_schema,
+)
 from starcube.operators.dimensions import distinct_dimension, first_row_dimension
-from starcube.operators.facts import keyed_fact
+from starcube.operators.facts import keyed_fact, star_join
 from starcube.operators.quality import (
     check_foreign_key,
     check_not_null,
@@ -24,13 +37,17 @@ from starcube.operators.quality import (
     count_violations,
     CheckFailed,
 )
+from starcube.operators.sizing import working_files
 from starcube.plans import summaries as S
+from starcube.sources.csv import read_typed_csv, write_typed_csv
 from starcube.sources.extract_lines import DELIVERY, delivery_verdicts, staged_records
 from starcube.sources.warehouse import LoadRejected, WarehouseRun, WarehouseStore
 
 FACT_TABLE = "fact_breast_cancer"
 # One-row table with the largest source row id loaded so far.
 ROW_ID_HIGH = "row_id_high"
+# Tables that only a later incremental load needs.
+WORKING_TABLES = ("fact_partials", ROW_ID_HIGH)
 
 FULL_KEY_SUMMARIES = {
     "mv_mortality_rollup": S.mv_mortality_rollup,
@@ -40,7 +57,7 @@ FULL_KEY_SUMMARIES = {
 }
 
 
-def _star_checks(run: WarehouseRun, fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def star_checks(fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
     keys = [d.key for d in STAR_DIMENSIONS]
     checks = {f"{FACT_TABLE}.pk": check_primary_key(fact, "fact_id"),
               f"{FACT_TABLE}.not_null": check_not_null(fact.select("fact_id", *keys, "year"),
@@ -66,7 +83,7 @@ def _write_star(run: WarehouseRun, source: DataFrame, partial: bool, row_id: str
     return fact, dims
 
 
-def _check_and_summarize(run: WarehouseRun, checks: dict[str, DataFrame],
+def check_and_summarize(run: WarehouseRun, checks: dict[str, DataFrame],
                          summaries: dict[str, Callable[[], DataFrame]]) -> None:
     """Count check violations and write the summaries concurrently; raise if any check failed."""
     with ThreadPoolExecutor(max_workers=1) as pool:
@@ -83,19 +100,40 @@ def fact_rows(fact: DataFrame, dim_country: DataFrame, row_id: str = "source_row
     return joined.select(row_id, *FACT_ROW_COLUMNS)
 
 
+def star_rows(run: WarehouseRun, row_id: str = "source_row") -> DataFrame:
+    """The stored fact with all attributes of its four dimension rows in place of the keys."""
+    joined = star_join(run.read(FACT_TABLE), [(run.read(d.name), d.key) for d in STAR_DIMENSIONS])
+    return joined.select(row_id, *[a for d in STAR_DIMENSIONS for a in d.attributes], "year", *MEASURES)
+
+
+def outcomes_by_four_dimensions(run: WarehouseRun) -> DataFrame:
+    """Facts, cases, deaths, mean survival and mortality by an attribute of each stored dimension."""
+    groups = [(DIM_COUNTRY, F.col("region")), (DIM_DEMOGRAPHICS, F.col("education_level")),
+              (DIM_HEALTH_FACTORS, bands.obesity_band().alias("obesity_category")),
+              (DIM_HEALTHCARE, bands.screening_band().alias("screening_category"))]
+    star = star_join(run.read(FACT_TABLE), [(run.read(d.name).select(d.key, c), d.key) for d, c in groups])
+    return star.groupBy("region", "education_level", "obesity_category", "screening_category").agg(
+        F.count(F.lit(1)).alias("facts"),
+        F.sum("breast_cancer_cases").alias("total_cases"),
+        F.sum("breast_cancer_deaths").alias("total_deaths"),
+        rounded_mean(F.sum("survival_rate"), F.count("survival_rate")).alias("avg_survival_rate"),
+        rounded_mean(F.sum("mortality_rate"), F.count("mortality_rate")).alias("avg_mortality_rate"))
+
+
 def load_full_keys(source: DataFrame, store: WarehouseStore, row_id: str = "source_row",
                    run: WarehouseRun | None = None) -> WarehouseRun:
     """Full-key load: distinct-tuple dimensions, full-key fact, four summaries; published if checks pass."""
     run = run or store.begin()
-    fact, dims = _write_star(run, source, partial=False, row_id=row_id, extra={
-        ROW_ID_HIGH: lambda: source.agg(F.max(row_id).cast("long").alias("high")),
-        # One pass over the source feeds all four summaries.
-        "fact_partials": lambda: S.full_key_stats(source),
-    })
-    partials = S.Partials(run.read("fact_partials"), dims[DIM_COUNTRY.name].drop(DIM_COUNTRY.key))
-    _check_and_summarize(run, _star_checks(run, fact, dims), {
-        name: (lambda build=build: build(None, partials=partials)) for name, build in FULL_KEY_SUMMARIES.items()
-    })
+    with working_files(store.spark):
+        fact, dims = _write_star(run, source, partial=False, row_id=row_id, extra={
+            ROW_ID_HIGH: lambda: source.agg(F.max(row_id).cast("long").alias("high")),
+            # One pass over the source feeds all four summaries.
+            "fact_partials": lambda: S.full_key_stats(source),
+        })
+        partials = S.Partials(run.read("fact_partials"), dims[DIM_COUNTRY.name].drop(DIM_COUNTRY.key))
+        check_and_summarize(run, star_checks(fact, dims), {
+            name: (lambda build=build: build(None, partials=partials)) for name, build in FULL_KEY_SUMMARIES.items()
+        })
     run.publish()
     return run
 
@@ -107,20 +145,61 @@ def load_partial_keys(source: DataFrame, store: WarehouseStore, row_id: str = "s
     """
     if source.filter(F.col("country").isNull()).limit(1).count() > 0:
         raise LoadRejected("a source row has a NULL country; the partial-key load requires one")
+    return _publish_partial_keys(source, store.begin(), row_id)
+
+
+def load_partial_keys_with_quarantine(source: DataFrame, store: WarehouseStore,
+                                      row_id: str = "source_row") -> WarehouseRun:
+    """Partial-key load of the rows that have a country; the others go to table ``quarantine``."""
     run = store.begin()
-    fact, dims = _write_star(run, source, partial=True, row_id=row_id, extra={
-        "fact_partials": lambda: S.partial_key_stats(source),
-    })
-    partials = S.Partials(run.read("fact_partials"), dims[DIM_COUNTRY.name].drop(DIM_COUNTRY.key))
-    _check_and_summarize(run, _star_checks(run, fact, dims), {
-        "mv_mortality_analysis": lambda: S.mv_mortality_analysis(None, partials=partials),
-        "mv_risk_factor_analysis": lambda: S.mv_risk_factor_analysis(None, partials=partials),
-        "mv_bc_overview": lambda: S.mv_bc_overview(None, partials=partials),
-    })
+    run.write("quarantine", source.filter(F.col("country").isNull()))
+    return _publish_partial_keys(source.filter(F.col("country").isNotNull()), run, row_id)
+
+
+def _publish_partial_keys(source: DataFrame, run: WarehouseRun, row_id: str) -> WarehouseRun:
+    with working_files(run.store.spark):
+        fact, dims = _write_star(run, source, partial=True, row_id=row_id, extra={
+            "fact_partials": lambda: S.partial_key_stats(source),
+        })
+        partials = S.Partials(run.read("fact_partials"), dims[DIM_COUNTRY.name].drop(DIM_COUNTRY.key))
+        check_and_summarize(run, star_checks(fact, dims), {
+            "mv_mortality_analysis": lambda: S.mv_mortality_analysis(None, partials=partials),
+            "mv_risk_factor_analysis": lambda: S.mv_risk_factor_analysis(None, partials=partials),
+            "mv_bc_overview": lambda: S.mv_bc_overview(None, partials=partials),
+        })
     run.publish()
     return run
 
 
+def load_summary_partials(source: DataFrame, store: WarehouseStore) -> WarehouseRun:
+    """Store the full-key fact statistics and, derived from them alone, the four full-key summaries."""
+    run = store.begin()
+    partials = S.stored_partials(run.write("summary_partials", S.summary_partials(source)))
+    run.write_all({name: (lambda build=build: build(None, partials=partials))
+                   for name, build in FULL_KEY_SUMMARIES.items()})
+    run.publish()
+    return run
+
+
+def load_csv_files(path: str, store: WarehouseStore) -> WarehouseRun:
+    """Full-key load of CSV files in the source layout, fields bound by position.
+
+    Bad records go to table ``quarantine`` with their fields and the reason.
+    Loaded records are numbered by ``record_id`` in no particular order.
+    """
+    run = store.begin()
+    read = run.write("records", read_typed_csv(store.spark, path, source_schema(), TEXT_LIMITS, multi_line=True)
+                     .withColumn("record_id", F.monotonically_increasing_id()))
+    run.write("quarantine", read.filter("_bad").select("record_id", "_reason", "_fields"))
+    return load_full_keys(read.filter(~F.col("_bad")).select("record_id", *SOURCE_NAMES), store, "record_id", run)
+
+
+def export_and_load_csv(source: DataFrame, path: str, store: WarehouseStore) -> WarehouseRun:
+    """Write the source columns as CSV files to the new folder ``path`` and load the warehouse from them."""
+    write_typed_csv(source.select(*SOURCE_NAMES), path)
+    return load_csv_files(path, store)
+
+
 def _stage_into(run: WarehouseRun, lines: DataFrame) -> DataFrame:
     """Write ``deliveries`` (one verdict per delivery), ``quarantine`` and ``staged_rows``; return the staged rows.
 

@@ -57,6 +57,15 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` and all below it in whatever file system holds it; nothing happens if it is absent.
+
+    Callers pass only folders that they created themselves.
+    """
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder for one job's tables or state."""
     return "/".join([shared_dir(spark), "starcube", *parts])

@@ -28,7 +28,7 @@ _NO_NULL_TEXT = "\u0000"
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
-                   text_limits: dict[str, int] | None = None) -> DataFrame:
+                   text_limits: dict[str, int] | None = None, multi_line: bool = False) -> DataFrame:
     """Read comma CSV files with a header, binding fields by position to ``schema``.
 
     Every field is read as text and converted with the strict rules of
@@ -36,25 +36,41 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
     integers, plain numbers rounded half away from zero for decimals).  The
     result has the typed columns plus ``_bad``: true when the record has the
     wrong number of fields, a value that does not convert, or a text longer
-    than its limit in ``text_limits``.  Header names are ignored.  Blank
-    lines are skipped.
+    than its limit in ``text_limits``.  ``_reason`` then says which, and
+    ``_fields`` holds the fields as read.  Header names are ignored.  Blank
+    lines are skipped.  With ``multi_line``, quoted text may hold line breaks
+    and each file is read by one task.
     """
     limits = text_limits or {}
     as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields]
                            + [T.StructField("_corrupt", T.StringType(), True)])
     raw = spark.read.csv(path, header=True, schema=as_text, escape='"', enforceSchema=True, mode="PERMISSIVE",
-                         columnNameOfCorruptRecord="_corrupt", nullValue=_NO_NULL_TEXT)
-    typed, bad = [], F.col("_corrupt").isNotNull()
+                         columnNameOfCorruptRecord="_corrupt", nullValue=_NO_NULL_TEXT, multiLine=multi_line)
+    typed, problems = [], [F.when(F.col("_corrupt").isNotNull(), F.lit("wrong number of fields"))]
     for f in schema.fields:
         sql_type = f.dataType.simpleString()
         value = F.col(f.name)
         typed.append(typed_value(value, sql_type).alias(f.name))
         if sql_type == "string":
             if f.name in limits:
-                bad = bad | F.coalesce(F.length(value) > F.lit(limits[f.name]), F.lit(False))
+                problems.append(F.when(F.length(value) > F.lit(limits[f.name]), F.lit(f"{f.name}: too long")))
         else:
-            bad = bad | (value.isNotNull() & typed_value(value, sql_type).isNull())
-    return raw.select(*typed, bad.alias("_bad"))
+            problems.append(F.when(value.isNotNull() & typed_value(value, sql_type).isNull(),
+                                   F.lit(f"{f.name}: not {sql_type}")))
+    reason = F.nullif(F.concat_ws("; ", *problems), F.lit(""))
+    fields = F.when(reason.isNotNull(), F.array(*[F.col(f.name) for f in schema.fields]))
+    return raw.select(*typed, reason.isNotNull().alias("_bad"), reason.alias("_reason"), fields.alias("_fields"))
+
+
+def write_typed_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write ``df`` as CSV files with a header that :func:`read_typed_csv` reads back unchanged.
+
+    NULL becomes an empty field and empty text a quoted one; quotes, commas,
+    line breaks and outer blanks are kept.  ``path`` must not exist.
+    """
+    (df.write.option("maxRecordsPerFile", rows_per_file)
+     .csv(path, header=True, escape='"', emptyValue='""', lineSep="\n",
+          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
 
 
 def write_indexed_csv(df: DataFrame, path: str, order_by: Sequence[str], single_file: bool = True) -> None:

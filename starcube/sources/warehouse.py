@@ -17,13 +17,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcube.session import remove_folder
+
 _PUBLISHED = "_published"
 _RUNS = "runs"
 
@@ -45,6 +48,7 @@ class WarehouseRun:
         self.run_id = run_id
         self.path = f"{store.root}/{_RUNS}/{run_id}"
         self.segments: dict[str, list[str]] = {}
+        self.records: list[str] = []
 
     @property
     def tables(self) -> list[str]:
@@ -68,7 +72,7 @@ class WarehouseRun:
             return self.write(name, builders[name]())
 
         with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(builders)))) as pool:
-            futures = {name: pool.submit(build, name) for name in builders}
+            futures = {name: pool.submit(copy_context().run, build, name) for name in builders}
             return {name: f.result() for name, f in futures.items()}
 
     def append(self, name: str, df: DataFrame, base: WarehouseRun | None = None) -> DataFrame:
@@ -99,7 +103,9 @@ class WarehouseRun:
             [(self.run_id, datetime.now(timezone.utc).isoformat(), json.dumps(self.segments))],
             "run_id string, published_at string, tables string",
         )
-        record.coalesce(1).write.mode("overwrite").json(f"{self.store.root}/{_PUBLISHED}/{self.run_id}")
+        path = f"{self.store.root}/{_PUBLISHED}/{self.run_id}-{len(self.records)}"
+        record.coalesce(1).write.mode("overwrite").json(path)
+        self.records.append(path)
 
 
 class WarehouseStore:
@@ -108,10 +114,13 @@ class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._begun: list[WarehouseRun] = []
 
     def begin(self) -> WarehouseRun:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return WarehouseRun(self, f"{stamp}-{uuid.uuid4().hex[:8]}")
+        run = WarehouseRun(self, f"{stamp}-{uuid.uuid4().hex[:8]}")
+        self._begun.append(run)
+        return run
 
     def current_run(self) -> WarehouseRun | None:
         """The latest published run, or None when nothing was published yet."""
@@ -133,3 +142,44 @@ class WarehouseStore:
         if run is None or name not in run.tables:
             raise KeyError(f"no published table {name!r} under {self.root}")
         return run.read(name)
+
+    def remove_replaced(self, working: Sequence[str] = ()) -> None:
+        """Delete what the current run has replaced, and its own tables named in ``working``.
+
+        Only runs begun through this store object are touched, and of those no
+        table that the current run still uses.  Publication records go before
+        the tables they name, and a record without the working tables is
+        published before those are deleted, so the current tables stay readable
+        if the removal stops midway.  Call it while no load is running.
+        """
+        current = self.current_run()
+        if current is None:
+            return
+        own = [run for run in self._begun if run.run_id == current.run_id]
+        for run in own:
+            dropped = [path for name in working for path in run.segments.pop(name, []) if path.startswith(run.path)]
+            if dropped:
+                earlier = run.records
+                run.records = list(earlier)
+                run.publish()
+                for path in [*earlier, *dropped]:
+                    remove_folder(self.spark, path)
+                run.records = run.records[-1:]
+                current = run
+        used = {path for paths in current.segments.values() for path in paths}
+        for run in [r for r in self._begun if r.run_id < current.run_id]:
+            for path in run.records:
+                remove_folder(self.spark, path)
+            if any(path.startswith(run.path) for path in used):
+                for path in {p for paths in run.segments.values() for p in paths if p.startswith(run.path)} - used:
+                    remove_folder(self.spark, path)
+            else:
+                remove_folder(self.spark, run.path)
+                self._begun.remove(run)
+
+    def stored_tables(self) -> list[tuple[str, str]]:
+        """(table name, folder) of every table folder found under the store, current or not."""
+        sc = self.spark.sparkContext
+        pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{_RUNS}/*/*")
+        found = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern)
+        return [(status.getPath().getName(), status.getPath().toString()) for status in found or []]

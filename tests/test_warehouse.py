@@ -40,11 +40,11 @@ def test_failed_check_keeps_the_previous_tables(spark, scratch, monkeypatch):
     store = WarehouseStore(spark, os.path.join(scratch, "wh"))
     first = warehouse.load_full_keys(src, store)
 
-    def broken(run, fact, dims):
+    def broken(fact, dims):
         # A fact row pointing at no country stands in for a broken load.
         return {"fk": fact.limit(1)}
 
-    monkeypatch.setattr(warehouse, "_star_checks", broken)
+    monkeypatch.setattr(warehouse, "star_checks", broken)
     with pytest.raises(CheckFailed):
         warehouse.load_full_keys(src, store)
     assert store.current_run().run_id == first.run_id
