@@ -157,7 +157,8 @@ def evidence(text: str, cues: dict[str, float], heads: frozenset[str]) -> list[f
     """What speaks for toxicity in a restored text: 1, the sum of its distinct words' best cues,
     the strongest of them, their share of the words, and the text's length on a log scale."""
     words = set(_WORD.findall(text))
-    found = [max((cues.get(b, 0.0) for b in beginnings(w)), default=0.0) for w in words if w[:SHORTEST] in heads]
+    found = [max((cues.get(b, 0.0) for b in beginnings(w)), default=0.0) for w in words
+             if f"{w} "[:SHORTEST] in heads]
     total = min(sum(found), 30.0)
     return [1.0, total, max(found, default=0.0), 10 * total / (len(words) + 10), math.log1p(len(words)) * bool(total)]
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starcube.llm.toxicity import Restorer, character_model, score_toxicity
+from starcube.llm.toxicity import Classifier, Restorer, character_model, score_toxicity
 
 # Mild insults that the test plants in invented prose.
 INSULTS = ["idiot", "stupid", "loser", "worthless", "moron"]
@@ -56,6 +56,14 @@ def test_held_out_accuracy(make_docs, labels):
     assert all(scores[i] >= 0.3 for i, _, _ in hidden)
 
 
+def test_insults_of_three_letters_count():
+    # Invented prose; "git" is the only insult in it.
+    rng = random.Random(5)
+    texts = [" ".join(prose(rng) + ["git"] * (i % 3 == 0)) for i in range(300)]
+    classifier = Classifier(texts, [int(i % 3 == 0) for i in range(300)])
+    assert classifier.score("ander hation git restis") >= 0.3 > classifier.score("ander hation restis")
+
+
 def test_odd_rows(make_docs, labels):
     docs = make_docs([(1, None), (1, ""), (None, "a" * 5000), (2, "1" * 5000 + "a1a")]).withColumn("toxic", F.lit("x"))
     rows = score_toxicity(docs, labels, docs.columns).collect()
