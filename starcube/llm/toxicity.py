@@ -6,8 +6,9 @@ is a path through a lattice of characters (a symbol may stand for a letter,
 a separator or a repeated letter may be dropped), and the Viterbi path under
 a character language model of the whole corpus is the restored word.
 
-The restored text is scored by the beginnings of words that labelled toxic
-documents hold and clean ones do not.
+Many ordinary words could be a disguise (``all``, ``well-known``, ``3rd``), so a
+text is scored by its plain and its restored words together: by the beginnings
+of words that labelled toxic documents hold and clean ones do not.
 """
 
 from __future__ import annotations
@@ -28,17 +29,22 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou",
 }
-SUBSTITUTED, DROPPED_SYMBOL, DROPPED_REPEAT, DROPPED_SEPARATOR = -1.0, -6.0, -1.0, -0.1
+SUBSTITUTED, DROPPED_SYMBOL, DROPPED_REPEAT, DROPPED_PUNCTUATION = -1.0, -12.0, -1.0, -0.1
 
 # The language model knows the small letters up to U+017F; all else ends a word.
 SYMBOLS = 96
 _letters = [c for c in map(chr, range(0x180)) if c.isalpha() and c == c.lower()]
 INDEX = np.zeros(0x180, np.int64)
 INDEX[[ord(c) for c in _letters]] = np.minimum(np.arange(1, len(_letters) + 1), SYMBOLS - 1)
+_NUMBER = {c: int(INDEX[ord(c)]) for c in _letters}
 
 _WORD = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+€*]+[^\W\d_]|(?<!\S)[@$!|+€*0-9][^\W\d_]{2}|([^\W\d_])\1\1")
-_SPACED = re.compile(r"(?<![^\W_])[^\W\d_](?:[ ._*-][^\W\d_]){2,}(?![^\W_])")
+_REPEATED = re.compile(r"(.)\1+")
+# What a word may be written with: letters, digits and symbols that stand for letters.
+_PART = re.compile(r"(?:[^\W_]|[@$!|+€*])+")
+# A doubled letter, a digit or symbol beside a letter, a separator inside, or @ before what can only be letters.
+_DISGUISED = re.compile(r"([^\W\d_])\1|[^\W\d_][\d@$!|+€*]|[\d@$!|+€*][^\W\d_]|[^\W\d_][\W_]+[^\W_]|[^\W_][\W_]+[^\W\d_]|@[\d$]")
+_SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|+€])(?:[ ._*-](?:[^\W_]|[@$!|+€*])){2,}(?![^\W_])")
 
 MAX_LABELLED = 12_000
 SHORTEST, LONGEST = 4, 7
@@ -79,39 +85,69 @@ class Restorer:
     """Restores disguised words under a character language model."""
 
     def __init__(self, model: np.ndarray):
-        self.model = model
+        self.model = memoryview(np.ascontiguousarray(model).ravel())  # quicker to look up one by one
         self.word = lru_cache(maxsize=100_000)(self._decode)
+        self.span = lru_cache(maxsize=100_000)(lambda span: self._joined(span) if _DISGUISED.search(span) else span)
 
     def _decode(self, span: str) -> str:
         """The likeliest reading of one disguised word."""
-        paths = {(0, 0): (0.0, "")}
+        model = self.model
+        paths = {0: (0.0, "")}  # by the trigram number of the last two letters
+        opening, closing = len(span) - len(span.lstrip(span[:1])), len(span.rstrip("!*"))
         for i, char in enumerate(span):
-            index = int(INDEX[ord(char)]) if ord(char) < 0x180 else 0
-            if index:
-                readings = [(char, index, 0.0)]
+            if char in LOOKALIKES:
+                readings = [(c, _NUMBER[c], SUBSTITUTED) for c in LOOKALIKES[char]]
+                # After the word, ! and * are most often punctuation.
+                readings.append(("", 0, DROPPED_SYMBOL if i < closing else DROPPED_PUNCTUATION))
+                if 0 < i < opening:  # words hardly begin with a doubled letter
+                    readings.append(("", 0, DROPPED_REPEAT))
+            elif char in _NUMBER:
+                readings = [(char, _NUMBER[char], 0.0)]
                 if i and span[i - 1] == char:
                     readings.append(("", 0, DROPPED_REPEAT))
-            elif char in LOOKALIKES:
-                readings = [(c, int(INDEX[ord(c)]), SUBSTITUTED) for c in LOOKALIKES[char]]
-                readings.append(("", 0, DROPPED_SYMBOL))
             else:
-                readings = [("", 0, DROPPED_SEPARATOR)]
-            following: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in paths.items():
+                readings = [("", 0, DROPPED_PUNCTUATION)]
+            following: dict[int, tuple[float, str]] = {}
+            for last, (score, text) in paths.items():
                 for letter, index, cost in readings:
-                    state = (b, index) if letter else (a, b)
-                    total = score + cost + (float(self.model[a, b, index]) if letter else 0.0)
+                    state, total = last, score + cost
+                    if letter:
+                        state = (last + index) % SYMBOLS**2 * SYMBOLS
+                        total += model[last + index]
                     if state not in following or total > following[state][0]:
                         following[state] = (total, text + letter)
             paths = following
-        return max((score + float(self.model[a, b, 0]), text) for (a, b), (score, text) in paths.items())[1]
+        return max((score + model[last], text) for last, (score, text) in paths.items())[1]
+
+    def _joined(self, span: str) -> str:
+        """The readings of a span without spaces: of its parts, and of neighbouring parts as one word."""
+        parts, found = _PART.findall(span), []
+        for i in range(len(parts)):
+            word = ""
+            for part in parts[i:i + 2 * LONGEST]:
+                word += part
+                found.append(self.word(word) if _DISGUISED.search(word) else word)
+                if len(word) >= 2 * LONGEST:  # later parts do not change how the word begins
+                    break
+        return " ".join(found)
 
     def text(self, text: str) -> str:
         """The lower-cased text with its disguised words restored."""
-        text = _SPACED.sub(lambda m: self.word(re.sub(r"[ ._*-]", "", m[0])), text.lower())
-        if not _DISGUISED.search(text):
-            return text
-        return " ".join(self.word(w) if _DISGUISED.search(w) else w for w in text.split())
+        text = _SPACED.sub(self._spaced, text.lower())
+        spans = text.split()
+        restored = list(map(self.span, spans))
+        return text if restored == spans else " ".join(restored)
+
+    def _spaced(self, found: re.Match) -> str:
+        """Every second character is a separator.  Numbers in a row are left as they are."""
+        word = found[0][::2]
+        return self.word(word) if sum(map(str.isalpha, word)) > 1 else found[0]
+
+    def readings(self, text: str) -> str:
+        """The lower-cased text, and the words that only its restored form has."""
+        plain = text.lower()
+        restored = set(map(self.span, set(_SPACED.sub(self._spaced, plain).split())))
+        return f"{plain}\n{' '.join(restored.difference(plain.split()))}"
 
 
 def beginnings(word: str) -> list[str]:
@@ -154,13 +190,19 @@ def learn_cues(texts: list[str], labels: list[int]) -> dict[str, float]:
 
 
 def evidence(text: str, cues: dict[str, float], heads: frozenset[str]) -> list[float]:
-    """What speaks for toxicity in a restored text: 1, the sum of its distinct words' best cues,
-    the strongest of them, their share of the words, and the text's length on a log scale."""
+    """What speaks for toxicity in the readings of a text: 1, the sum of its distinct words' best cues,
+    the strongest of them, their share of the words, and the text's length on a log scale.
+
+    Words that differ only in repeated letters may be readings of one word and count once.
+    """
     words = set(_WORD.findall(text))
-    found = [max((cues.get(b, 0.0) for b in beginnings(w)), default=0.0) for w in words
-             if f"{w} "[:SHORTEST] in heads]
-    total = min(sum(found), 30.0)
-    return [1.0, total, max(found, default=0.0), 10 * total / (len(words) + 10), math.log1p(len(words)) * bool(total)]
+    found: dict[str, float] = {}
+    for word in words:
+        if f"{word} "[:SHORTEST] in heads:
+            single = _REPEATED.sub(r"\1", word)
+            found[single] = max(found.get(single, 0.0), *(cues.get(b, 0.0) for b in beginnings(word)))
+    total = min(sum(found.values()), 30.0)
+    return [1.0, total, max(found.values(), default=0.0), 10 * total / (len(words) + 10), math.log1p(len(words)) * bool(total)]
 
 
 class Classifier:
@@ -196,7 +238,7 @@ class Classifier:
         return weights
 
     def score(self, text: str) -> float:
-        """Probability that a restored text is toxic."""
+        """Probability that a text with these readings is toxic."""
         total = float(np.dot(self.weights, evidence(text, self.cues, self.heads)))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
 
@@ -222,7 +264,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, columns: list[str] | None
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(model.value)
         for b in batches:
-            texts = [restorer.text(t or "") for t in b["text"].to_pylist()]
+            texts = [restorer.readings(t or "") for t in b["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), b["toxic"]], names=["text", "toxic"])
 
     # At most MAX_LABELLED rows are broadcast and gathered.
@@ -234,7 +276,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, columns: list[str] | None
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(model.value)
         for b in batches:
-            scores = [learned.value.score(restorer.text(t or "")) for t in b["_text"].to_pylist()]
+            scores = [learned.value.score(restorer.readings(t or "")) for t in b["_text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([b["_row"], pa.array(scores, pa.float64())], names=["_row", "_score"])
 
     rows = docs.select(F.struct(*columns).alias("_row"), F.col("text").alias("_text"))

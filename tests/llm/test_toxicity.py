@@ -46,6 +46,20 @@ def test_disguises_are_restored(make_docs):
     assert restorer.text("Plain text, 12 words.") == "plain text, 12 words."
 
 
+# Insults disguised for the test.
+DISGUISED_IN_TEXT = {
+    "idio+": "idiot", '"1diot",': "idiot", "(5tupid)": "stupid", "$$tupid": "stupid", "stuupid": "stupid", "m0ron!": "moron",
+    "st-upid": "stupid", "id.iot": "idiot", "you/st-upid": "stupid", "1_d_i_o_t": "idiot", "s t u p 1 d": "stupid"}
+
+
+def test_disguises_are_found_in_text(make_docs):
+    restorer = Restorer(character_model(make_docs([(i, t) for i, t, _ in corpus()])))
+    missed = {w: restorer.readings(f"ander {w} restis") for w, plain in DISGUISED_IN_TEXT.items()
+              if plain not in restorer.readings(f"ander {w} restis").split()}
+    assert not missed
+    assert "assess 455" in restorer.readings("Assess 455")  # the plain reading stays
+
+
 def test_held_out_accuracy(make_docs, labels):
     rows = corpus()
     hidden = [(1000 + i, f"ander hation {w} restis", None) for i, w in enumerate(DISGUISED)]
