@@ -101,12 +101,11 @@ class Restorer:
                 readings.append(("", 0, DROPPED_SYMBOL if i < closing else DROPPED_PUNCTUATION))
                 if 0 < i < opening:  # words hardly begin with a doubled letter
                     readings.append(("", 0, DROPPED_REPEAT))
-            elif char in _NUMBER:
-                readings = [(char, _NUMBER[char], 0.0)]
+            else:
+                # A letter that the model does not know is its own reading, too.
+                readings = [(char, _NUMBER.get(char, 0), 0.0)]
                 if i and span[i - 1] == char:
                     readings.append(("", 0, DROPPED_REPEAT))
-            else:
-                readings = [("", 0, DROPPED_PUNCTUATION)]
             following: dict[int, tuple[float, str]] = {}
             for last, (score, text) in paths.items():
                 for letter, index, cost in readings:

@@ -60,6 +60,12 @@ def test_disguises_are_found_in_text(make_docs):
     assert "assess 455" in restorer.readings("Assess 455")  # the plain reading stays
 
 
+def test_letters_of_other_scripts_stay(make_docs):
+    restorer = Restorer(character_model(make_docs([(i, t) for i, t, _ in corpus()])))
+    assert restorer.text("Дуууурак") == "дурак"
+    assert restorer.text("共有a3人在场") == "共有ae人在场"
+
+
 def test_held_out_accuracy(make_docs, labels):
     rows = corpus()
     hidden = [(1000 + i, f"ander hation {w} restis", None) for i, w in enumerate(DISGUISED)]
