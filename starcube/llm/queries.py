@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcube.llm.contamination import benchmark_matches
 from starcube.llm.fingerprints import fingerprint_edits
 from starcube.llm.lines import without_repeated_lines
+from starcube.llm.manifest import audit, row_digest
 from starcube.llm.mixing import mix_sources
 from starcube.llm.neardup import near_duplicates
 from starcube.llm.packing import pack_documents
 from starcube.llm.passages import without_repeated_passages
+from starcube.llm.ranking import rank_documents
 from starcube.llm.tokens import count_tokens
 from starcube.llm.toxicity import held_out, score_toxicity
 from starcube.llm.urls import RULES, judge_pages
@@ -87,3 +90,32 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document keeps without passages of 50 words that an earlier one has."""
     return without_repeated_passages(read_table(spark, folder, "documents"), with_text=False)
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents' Merkle tree, audited after the lengths of about one document in seven were changed."""
+    docs = read_table(spark, folder, "documents")
+
+    def digest(n_chars):
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"),
+                         F.when(changed, digest(F.col("n_chars") + 1)).alias("changed"))
+    audited = audit(leaves.select("doc_id", "lang", "leaf", F.coalesce("changed", "leaf").alias("received")))
+    return audited.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
+                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat passages of ten words of benchmark items, and of which items."""
+    found = benchmark_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, hit: n + hit["end"] - hit["start"])
+    items = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.select("row.doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
