@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starcube.functions.csvfields import typed_value
+from starcube.functions.csvfields import csv_tokens, field_values, typed_value
 from starcube.operators.keys import dense_ids
+from starcube.sources.csv_records import csv_records
 
 
 def read_inferred_csv(spark: SparkSession, path: str, null_values: str = "") -> DataFrame:
@@ -38,14 +39,12 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
     wrong number of fields, a value that does not convert, or a text longer
     than its limit in ``text_limits``.  ``_reason`` then says which, and
     ``_fields`` holds the fields as read.  Header names are ignored.  Blank
-    lines are skipped.  With ``multi_line``, quoted text may hold line breaks
-    and each file is read by one task.
+    lines are skipped.  With ``multi_line``, quoted text may hold line breaks;
+    large files are read by many tasks all the same (see
+    :func:`starcube.sources.csv_records.csv_records`).
     """
     limits = text_limits or {}
-    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields]
-                           + [T.StructField("_corrupt", T.StringType(), True)])
-    raw = spark.read.csv(path, header=True, schema=as_text, escape='"', enforceSchema=True, mode="PERMISSIVE",
-                         columnNameOfCorruptRecord="_corrupt", nullValue=_NO_NULL_TEXT, multiLine=multi_line)
+    raw = _quoted_fields(spark, path, schema.names) if multi_line else _line_fields(spark, path, schema.names)
     typed, problems = [], [F.when(F.col("_corrupt").isNotNull(), F.lit("wrong number of fields"))]
     for f in schema.fields:
         sql_type = f.dataType.simpleString()
@@ -62,6 +61,20 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
     return raw.select(*typed, reason.isNotNull().alias("_bad"), reason.alias("_reason"), fields.alias("_fields"))
 
 
+def _line_fields(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """The text fields of records of one line each; ``_corrupt`` is set where their number is wrong."""
+    as_text = T.StructType([T.StructField(name, T.StringType(), True) for name in [*names, "_corrupt"]])
+    return spark.read.csv(path, header=True, schema=as_text, escape='"', enforceSchema=True, mode="PERMISSIVE",
+                          columnNameOfCorruptRecord="_corrupt", nullValue=_NO_NULL_TEXT)
+
+
+def _quoted_fields(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """The same for records whose quoted text may hold line breaks."""
+    records = csv_records(spark, path).withColumn("_values", field_values(csv_tokens(F.col("record"))))
+    return records.select(*[F.get("_values", F.lit(i)).alias(name) for i, name in enumerate(names)],
+                          F.when(F.size("_values") != len(names), F.col("record")).alias("_corrupt"))
+
+
 def write_typed_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Write ``df`` as CSV files with a header that :func:`read_typed_csv` reads back unchanged.
 

@@ -102,7 +102,7 @@ def test_clusters_are_a_lloyd_fixed_point(spark, small):
     src = indicator_rows(spark, small)
     out = models.risk_profile_clusters(src).toPandas()
     cols = models.PROFILE_COLUMNS
-    x = out[cols].to_numpy(dtype=float)
+    x = out[cols].astype(float).fillna(out[cols].astype(float).mean()).to_numpy()  # a missing mean counts as the overall one
     z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
     labels = out["cluster"].to_numpy()
     centers = np.stack([z[labels == k].mean(axis=0) for k in sorted(set(labels))])
