@@ -49,7 +49,7 @@ from starcube.streaming.common import file_stream, has_batches, table_stream
 
 # Bumped whenever the output of a streaming job changes, so that stored
 # progress of an older version is not mistaken for this one's.
-STATE_VERSION = "v4"
+STATE_VERSION = "v5"
 
 
 def _key(folder: str) -> str:
@@ -542,6 +542,6 @@ def monthly_cases_by_region_stream(spark: SparkSession, folder: str) -> DataFram
     out, checkpoint = _stream_dirs(spark, "monthly_cases_by_region_stream", folder)
     if not has_batches(spark, f"{staged_out}/staged"):
         return spark.createDataFrame([], rollups.MONTHLY_SCHEMA)
-    staged = file_stream(spark, f"{staged_out}/staged", staging.STAGED_SCHEMA)
+    staged = file_stream(spark, f"{staged_out}/staged", staging.CHANGES_SCHEMA)
     rollups.monthly_cases(staged, out, checkpoint)
     return rollups.latest(spark, out, rollups.MONTHLY_SCHEMA)

@@ -118,16 +118,24 @@ def daily_arrivals(lines_stream: DataFrame, out: str, checkpoint: str) -> None:
     run_to_completion(agg, checkpoint, publish, output_mode="complete")
 
 
-def monthly_cases(staged_stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Staged records and case totals per calendar month of extraction and region, late records excluded."""
-    kept = staged_stream.filter(~late())
+def monthly_cases(changes_stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Staged records and case totals per calendar month of extraction and region, late records excluded.
+
+    ``changes_stream`` follows the staging job's log of changes, so records
+    that it withdraws are taken out of their month again.
+    """
+    kept = changes_stream.filter(~late())
+    cases = F.col("breast_cancer_cases")
     agg = kept.groupBy(utc_month_start(F.col("extracted_at")).alias("month_start"), "region").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum("breast_cancer_cases").cast("long").alias("total_cases"),
+        F.sum("sign").cast("long").alias("records"),
+        F.sum(F.when(cases.isNotNull(), F.col("sign"))).alias("reported"),
+        F.sum(cases * F.col("sign")).cast("long").alias("total_cases"),
     )
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        write_batch(state, out, batch_id)
+        write_batch(state.where("records > 0").select(
+            "month_start", "region", "records", F.when(F.col("reported") > 0, F.col("total_cases")).alias("total_cases")),
+            out, batch_id)
 
     run_to_completion(agg, checkpoint, publish, output_mode="complete")
 

@@ -59,6 +59,53 @@ def test_dedup_stream_counts_first_delivery_only(spark, small, scratch, landing)
     _same(got, expected)
 
 
+def _in_pieces(lines, landing, parts=5):
+    """Every delivery's lines spread over several arrivals, all bad records in the last."""
+    bad = X.parsed_records(lines).where("bad").select("line_id", F.lit(parts - 1).alias("last"))
+    part = F.coalesce("last", F.pmod(F.xxhash64("file_name", F.floor(F.col("line_no") / 9)), F.lit(parts)))
+    placed = lines.join(bad, "line_id", "left").withColumn("part", part.cast("int"))
+    for i in range(parts):
+        placed.where(F.col("part") == i).select(*lines.columns).coalesce(1).write.parquet(f"{landing}/part{i}")
+        # The file source takes the oldest files first.
+        for name in os.listdir(f"{landing}/part{i}"):
+            os.utime(f"{landing}/part{i}/{name}", (1_700_000_000 + 60 * i,) * 2)
+
+
+def test_deliveries_in_pieces_give_the_same_rows(spark, small, scratch, landing):
+    """Bad records withdraw what earlier pieces of their delivery staged, also from the months."""
+    lines = indicator_lines(spark, small)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    _in_pieces(lines, landing)
+    staging.stage_stream(file_stream(spark, landing + "/*", staging.LINES_SCHEMA, max_files_per_trigger=1), out, ckpt)
+    changes = spark.read.parquet(out + "/staged")
+    assert changes.where("sign = -1").count() > 0
+    expected = X.staged_records(lines)
+    _same(staging.staged_rows(spark, out).select(*expected.columns), expected)
+    rejected = X.quarantined_deliveries(lines).select("file_name", "received_at", "first_bad_line", "bad_records")
+    _same(staging.quarantine_rows(spark, out), rejected)
+    months, months_ckpt = os.path.join(scratch, "months"), os.path.join(scratch, "months_ckpt")
+    rollups.monthly_cases(file_stream(spark, out + "/staged", staging.CHANGES_SCHEMA, max_files_per_trigger=2),
+                          months, months_ckpt)
+    kept = X.staged_records(lines, extra=("extracted_at",)).filter(~rollups.late())
+    _same(rollups.latest(spark, months, rollups.MONTHLY_SCHEMA),
+          kept.groupBy(F.date_trunc("month", "extracted_at").alias("month_start"), "region").agg(
+              F.count("*").alias("records"), F.sum("breast_cancer_cases").cast("long").alias("total_cases")))
+
+
+def test_first_deliveries_in_pieces(spark, small, scratch, landing):
+    """Only the earliest delivery counts, also where a later one is seen first."""
+    lines = indicator_lines(spark, small)
+    again = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"), F.count_distinct("received_at").alias("n"))
+    twice = lines.join(again.where("n > 1").select("file_name"), "file_name", "left_semi")
+    assert not twice.isEmpty()
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    _in_pieces(lines, landing)
+    staging.stage_first_deliveries_stream(
+        file_stream(spark, landing + "/*", staging.LINES_SCHEMA, max_files_per_trigger=1), out, ckpt)
+    expected = X.staged_records(lines.join(again.drop("n"), ["file_name", "received_at"], "left_semi"))
+    _same(staging.staged_rows(spark, out).select(*expected.columns), expected)
+
+
 def test_live_rollup_equals_batch_rollup_after_every_part(spark, small, scratch, landing):
     rows = indicator_rows(spark, small)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
@@ -87,7 +134,7 @@ def test_monthly_cases_from_staged_stream(spark, small, scratch, landing):
     staged_out, staged_ckpt = os.path.join(scratch, "staged"), os.path.join(scratch, "staged_ckpt")
     staging.stage_stream(file_stream(spark, landing + "/*", staging.LINES_SCHEMA), staged_out, staged_ckpt)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    rollups.monthly_cases(file_stream(spark, staged_out + "/staged", staging.STAGED_SCHEMA), out, ckpt)
+    rollups.monthly_cases(file_stream(spark, staged_out + "/staged", staging.CHANGES_SCHEMA), out, ckpt)
     got = rollups.latest(spark, out, rollups.MONTHLY_SCHEMA)
     staged = X.staged_records(lines, extra=("extracted_at",)).filter(~rollups.late())
     expected = staged.groupBy(F.date_trunc("month", "extracted_at").alias("month_start"), "region").agg(
