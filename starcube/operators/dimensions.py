@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +43,10 @@ def first_row_dimension(source: DataFrame, dim: Dimension = DIM_COUNTRY,
     """
     return dense_ids(first_rows(source, dim, order_col), dim.key, [dim.lookup[0]])
 
+
+def tuple_support(rows: DataFrame, table: DataFrame, dim: Dimension, sign: int = 1) -> DataFrame:
+    """Per tuple of the stored dimension ``table``: its key and how many of ``rows`` hold it, times ``sign``."""
+    counts = rows.groupBy(*[F.col(src).alias(f"__{attr}") for attr, src in dim.columns.items()]).agg(
+        (F.count(F.lit(1)) * sign).alias("rows"))
+    same = [table[a].eqNullSafe(counts[f"__{a}"]) for a in dim.attributes]
+    return table.join(counts, reduce(lambda a, b: a & b, same)).select(dim.key, "rows")

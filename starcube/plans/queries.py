@@ -49,7 +49,7 @@ from starcube.streaming.common import file_stream, has_batches, table_stream
 
 # Bumped whenever the output of a streaming job changes, so that stored
 # progress of an older version is not mistaken for this one's.
-STATE_VERSION = "v5"
+STATE_VERSION = "v6"
 
 
 def _key(folder: str) -> str:
@@ -344,6 +344,18 @@ def incremental_star_update(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.fact_rows(run.read(warehouse.FACT_TABLE), run.read(DIM_COUNTRY.name))
 
 
+def replace_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star from each file's first clean delivery, then correct it by the later ones.
+
+    Returns the fact rows of the corrected star; its other tables, such as the
+    list of replaced deliveries, stay in the store.
+    """
+    store = WarehouseStore(spark, job_dir(spark, "replace_redelivered_files", _key(folder)))
+    warehouse.load_first_deliveries(indicator_lines(spark, folder), store)
+    run = incremental.replace_redelivered(store)
+    return warehouse.fact_rows(run.read(warehouse.FACT_TABLE), run.read(DIM_COUNTRY.name), "line_id")
+
+
 def warehouse_partial_keys_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load the partial-key star from the rows that have a country; return its facts with all attributes."""
     store = WarehouseStore(spark, job_dir(spark, "warehouse_partial_keys_quarantine", _key(folder)))

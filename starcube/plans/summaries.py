@@ -37,6 +37,8 @@ def _partials(weight: Column | None) -> list[Column]:
         F.sum(w).cast("long").alias("n"),
         F.sum(w * F.col("breast_cancer_cases")).cast("long").alias("cases"),
         F.sum(w * F.col("breast_cancer_deaths")).cast("long").alias("deaths"),
+        F.sum(F.when(F.col("breast_cancer_cases").isNotNull(), w)).cast("long").alias("cases_n"),
+        F.sum(F.when(F.col("breast_cancer_deaths").isNotNull(), w)).cast("long").alias("deaths_n"),
     ]
     for name, col in _MEANS.items():
         out.append(F.sum(w * F.col(col)).alias(f"{name}_sum"))
@@ -114,13 +116,16 @@ def partial_key_bands() -> dict[str, Column]:
     return {"obesidad": bands.obesity_flag(), "tabaquismo": bands.smoking_flag()}
 
 
-def full_key_stats(source: DataFrame) -> DataFrame:
-    """Full-key fact statistics per reported country and every band key (before the country lookup)."""
+def full_key_stats(source: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Full-key fact statistics per reported country and every band key (before the country lookup).
+
+    A ``weight`` of -1 gives what the rows take away from stored statistics.
+    """
     keys = full_key_bands()
     eligible = full_key_eligible(source).select("country", *[k.alias(n) for n, k in keys.items()],
                                                 "breast_cancer_cases", "breast_cancer_deaths",
                                                 *_MEANS.values())
-    return eligible.groupBy("country", *keys).agg(*_partials(None))
+    return eligible.groupBy("country", *keys).agg(*_partials(weight))
 
 
 def partial_key_stats(source: DataFrame) -> DataFrame:
@@ -132,16 +137,22 @@ def partial_key_stats(source: DataFrame) -> DataFrame:
 
 
 # Columns of the fact statistics that are sums (everything else is a group key).
-PARTIAL_SUMS = ["n", "cases", "deaths", *[f"{m}_{k}" for m in _MEANS for k in ("sum", "n")]]
+PARTIAL_SUMS = ["n", "cases", "deaths", "cases_n", "deaths_n", *[f"{m}_{k}" for m in _MEANS for k in ("sum", "n")]]
 
 
-def resum() -> list[Column]:
-    """Aggregates that merge fact statistics of several groups into one."""
-    return _resum()
+def merged_stats(stats: DataFrame) -> DataFrame:
+    """Fact statistics added up per group, also those of withdrawn rows; groups left without rows disappear.
+
+    A sum without a value left is NULL, as if it had never had one.
+    """
+    added = stats.groupBy(*[c for c in stats.columns if c not in PARTIAL_SUMS]).agg(*_resum()).filter("n > 0")
+    counts = {"cases": "cases_n", "deaths": "deaths_n", **{f"{m}_sum": f"{m}_n" for m in _MEANS}}
+    return added.select(*[F.when(F.col(counts[c]) > 0, F.col(c)).alias(c) if c in counts else F.col(c)
+                          for c in stats.columns])
 
 
 def _resum() -> list[Column]:
-    out = [F.sum(c).cast("long").alias(c) for c in ("n", "cases", "deaths")]
+    out = [F.sum(c).cast("long").alias(c) for c in ("n", "cases", "deaths", "cases_n", "deaths_n")]
     for name in _MEANS:
         out.append(F.sum(f"{name}_sum").alias(f"{name}_sum"))
         out.append(F.sum(f"{name}_n").cast("long").alias(f"{name}_n"))

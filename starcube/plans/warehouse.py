@@ -26,9 +26,10 @@ from starcube.layout import (
     SOURCE_NAMES,
     STAR_DIMENSIONS,
     TEXT_LIMITS,
+    Dimension,
     source_schema,
 )
-from starcube.operators.dimensions import distinct_dimension, first_row_dimension
+from starcube.operators.dimensions import distinct_dimension, first_row_dimension, tuple_support
 from starcube.operators.facts import keyed_fact, star_join
 from starcube.operators.quality import (
     check_foreign_key,
@@ -46,6 +47,8 @@ from starcube.sources.warehouse import LoadRejected, WarehouseRun, WarehouseStor
 FACT_TABLE = "fact_breast_cancer"
 # One-row table with the largest source row id loaded so far.
 ROW_ID_HIGH = "row_id_high"
+# The deliveries whose records the star holds.
+APPLIED = "applied_deliveries"
 # Tables that only a later incremental load needs.
 WORKING_TABLES = ("fact_partials", ROW_ID_HIGH)
 
@@ -120,9 +123,18 @@ def outcomes_by_four_dimensions(run: WarehouseRun) -> DataFrame:
         rounded_mean(F.sum("mortality_rate"), F.count("mortality_rate")).alias("avg_mortality_rate"))
 
 
+def support_table(dim: Dimension) -> str:
+    """Name of the table that tells how many source rows hold each tuple of ``dim``."""
+    return f"{dim.name}_support"
+
+
 def load_full_keys(source: DataFrame, store: WarehouseStore, row_id: str = "source_row",
-                   run: WarehouseRun | None = None) -> WarehouseRun:
-    """Full-key load: distinct-tuple dimensions, full-key fact, four summaries; published if checks pass."""
+                   run: WarehouseRun | None = None, correctable: bool = False) -> WarehouseRun:
+    """Full-key load: distinct-tuple dimensions, full-key fact, four summaries; published if checks pass.
+
+    A ``correctable`` star also stores how many source rows hold each
+    dimension tuple, so that rows can be taken out of it later.
+    """
     run = run or store.begin()
     with working_files(store.spark):
         fact, dims = _write_star(run, source, partial=False, row_id=row_id, extra={
@@ -130,6 +142,8 @@ def load_full_keys(source: DataFrame, store: WarehouseStore, row_id: str = "sour
             # One pass over the source feeds all four summaries.
             "fact_partials": lambda: S.full_key_stats(source),
         })
+        if correctable:
+            run.write_all({support_table(d): lambda d=d: tuple_support(source, dims[d.name], d) for d in STAR_DIMENSIONS})
         partials = S.Partials(run.read("fact_partials"), dims[DIM_COUNTRY.name].drop(DIM_COUNTRY.key))
         check_and_summarize(run, star_checks(fact, dims), {
             name: (lambda build=build: build(None, partials=partials)) for name, build in FULL_KEY_SUMMARIES.items()
@@ -222,6 +236,19 @@ def stage_extracts(lines: DataFrame, store: WarehouseStore) -> WarehouseRun:
     return run
 
 
+def load_first_deliveries(lines: DataFrame, store: WarehouseStore) -> WarehouseRun:
+    """Correctable full-key load of each file's earliest clean delivery.
+
+    All clean deliveries are staged; ``applied_deliveries`` lists those that
+    the star holds.
+    """
+    run = store.begin()
+    staged = _stage_into(run, lines)
+    first = run.write(APPLIED, run.read("deliveries").filter("clean").groupBy("file_name").agg(
+        F.min("received_at").alias("received_at")))
+    return load_full_keys(staged.join(first, DELIVERY, "left_semi"), store, "line_id", run, correctable=True)
+
+
 def refresh_from_extracts(lines: DataFrame, store: WarehouseStore) -> WarehouseRun:
     """End-to-end full-key refresh from raw extract lines, staged and loaded in one published run."""
     run = store.begin()

@@ -21,6 +21,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +39,10 @@ class LoadRejected(RuntimeError):
 class WarehouseRun:
     """The tables of one load, written under ``<root>/runs/<run_id>/<table>``.
 
-    A table is a list of segment folders.  A full load writes one segment per
-    table; an incremental load keeps the segments of the run it extends and
-    adds new ones, so unchanged data is neither recomputed nor copied.
+    A table is a list of segments: folders, or single files of a folder of
+    which others were replaced.  A full load writes one segment per table; an
+    incremental load keeps the segments of the run it extends and adds new
+    ones, so unchanged data is neither recomputed nor copied.
     """
 
     def __init__(self, store: WarehouseStore, run_id: str):
@@ -49,6 +51,7 @@ class WarehouseRun:
         self.path = f"{store.root}/{_RUNS}/{run_id}"
         self.segments: dict[str, list[str]] = {}
         self.records: list[str] = []
+        self._parts = 0
 
     @property
     def tables(self) -> list[str]:
@@ -78,9 +81,40 @@ class WarehouseRun:
     def append(self, name: str, df: DataFrame, base: WarehouseRun | None = None) -> DataFrame:
         """Add ``df`` as a new segment of ``name`` after the segments ``base`` (or this run) already has."""
         earlier = list((base or self).segments.get(name, []))
-        path = f"{self.path}/{name}__{len(earlier)}"
-        df.write.mode("overwrite").parquet(path)
-        self.segments[name] = earlier + [path]
+        self.segments[name] = [*earlier, self._write_part(name, df)]
+        return self.read(name)
+
+    def _write_part(self, name: str, df: DataFrame) -> str:
+        self._parts += 1
+        path = f"{self.path}/{name}__{self._parts}"
+        df.write.parquet(path)
+        return path
+
+    def remove_rows(self, name: str, gone: list[tuple[DataFrame, str]]) -> DataFrame:
+        """Take the rows out of table ``name`` whose value of a column is in one of the given key tables.
+
+        Only files that hold such rows are written anew; all others stay as
+        they are, also those of earlier runs.
+        """
+        def matches(rows: DataFrame, how: str) -> list[DataFrame]:
+            return [rows.join(keys.select(column), column, how) for keys, column in gone]
+
+        placed = self.read(name).select(*{column for _, column in gone}, F.col("_metadata.file_name").alias("_file"))
+        found = reduce(DataFrame.unionByName, [m.select("_file") for m in matches(placed, "left_semi")])
+        touched = {r["_file"] for r in found.distinct().collect()}
+        if not touched:
+            return self.read(name)
+        kept, rewritten = [], []
+        for segment in self.segments[name]:
+            names = [f.rsplit("/", 1)[1] for f in self.store.spark.read.parquet(segment).inputFiles()]
+            files = {n: segment if segment.endswith(f"/{n}") else f"{segment}/{n}" for n in names}
+            hit = [f for n, f in files.items() if n in touched]
+            rewritten += hit
+            kept += [f for n, f in files.items() if n not in touched] if hit else [segment]
+        rest = self.store.spark.read.parquet(*rewritten)
+        for keys, column in gone:
+            rest = rest.join(keys.select(column), column, "left_anti")
+        self.segments[name] = [*kept, self._write_part(name, rest.select(*self.read(name).columns))]
         return self.read(name)
 
     def keep(self, name: str, base: WarehouseRun) -> DataFrame:
@@ -167,6 +201,7 @@ class WarehouseStore:
                 run.records = run.records[-1:]
                 current = run
         used = {path for paths in current.segments.values() for path in paths}
+        used |= {path.rsplit("/", 1)[0] for path in used}  # folders of which single files are used
         for run in [r for r in self._begun if r.run_id < current.run_id]:
             for path in run.records:
                 remove_folder(self.spark, path)
