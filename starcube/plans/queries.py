@@ -26,10 +26,11 @@ from starcube.layout import (
     FACT_ROW_COLUMNS,
     FULL_KEY_COLUMNS,
     SOURCE_NAMES,
+    STAR_DIMENSIONS,
     source_schema,
 )
 from starcube.operators import models, profiling, registry
-from starcube.operators.dimensions import distinct_dimension, first_row_dimension
+from starcube.operators.dimensions import dimension_tuples, distinct_dimension, first_row_dimension
 from starcube.operators.facts import (
     any_null,
     country_tuples,
@@ -39,7 +40,9 @@ from starcube.operators.facts import (
     with_partial_matches,
 )
 from starcube.operators.keys import dense_ids
-from starcube.plans import conformed, incremental, regional, summaries, warehouse
+from starcube.operators.sizing import written_side
+from starcube.operators.uniqueness import minimal_keys
+from starcube.plans import conformed, history, incremental, regional, summaries, warehouse
 from starcube.session import job_dir
 from starcube.sources import extract_lines
 from starcube.sources.tables import country_registry, indicator_lines, indicator_rows, regional_extract
@@ -219,6 +222,14 @@ def dim_healthcare(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_dimension(indicator_rows(spark, folder), DIM_HEALTHCARE)
 
 
+def minimal_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """All smallest column sets that identify a row of each full-key dimension."""
+    rows = indicator_rows(spark, folder)
+    found = [(d.name, ",".join(key)) for d in STAR_DIMENSIONS
+             for key in minimal_keys(written_side(dimension_tuples(rows, d)), list(d.attributes))]
+    return spark.createDataFrame(found, "dimension string, key_columns string")
+
+
 def dim_country_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Partial-key country dimension: one row per name from its first row."""
     return first_row_dimension(indicator_rows(spark, folder), DIM_COUNTRY, "source_row")
@@ -356,6 +367,13 @@ def replace_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.fact_rows(run.read(warehouse.FACT_TABLE), run.read(DIM_COUNTRY.name), "line_id")
 
 
+def country_history_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star that keeps country attributes over time from the clean deliveries; return its fact rows."""
+    store = WarehouseStore(spark, job_dir(spark, "country_history_warehouse", _key(folder)))
+    staged = warehouse.stage_into(store.begin(), indicator_lines(spark, folder), ("line_id", "extracted_at"))
+    return history.dated_fact_rows(history.load_country_history(staged, store))
+
+
 def warehouse_partial_keys_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load the partial-key star from the rows that have a country; return its facts with all attributes."""
     store = WarehouseStore(spark, job_dir(spark, "warehouse_partial_keys_quarantine", _key(folder)))
@@ -440,6 +458,11 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return extract_lines.redelivered_files(indicator_lines(spark, folder))
 
 
+def inferred_delivery_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Column names and inferred types of every delivery."""
+    return extract_lines.inferred_types(indicator_lines(spark, folder))
+
+
 def late_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries received more than 30 days after extraction."""
     return extract_lines.late_file_report(indicator_lines(spark, folder))

@@ -214,7 +214,7 @@ def export_and_load_csv(source: DataFrame, path: str, store: WarehouseStore) ->
     return load_csv_files(path, store)
 
 
-def _stage_into(run: WarehouseRun, lines: DataFrame) -> DataFrame:
+def stage_into(run: WarehouseRun, lines: DataFrame, lineage: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Write ``deliveries`` (one verdict per delivery), ``quarantine`` and ``staged_rows``; return the staged rows.
 
     The verdicts are written first, so the records are parsed once for the
@@ -225,13 +225,13 @@ def _stage_into(run: WarehouseRun, lines: DataFrame) -> DataFrame:
     run.write("quarantine", verdicts.filter(~F.col("clean")).select(
         *DELIVERY, "first_bad_line", "bad_records", "records"))
     clean = verdicts.filter("clean").select(*DELIVERY)
-    return run.write("staged_rows", staged_records(lines, extra=("line_id",), clean=clean))
+    return run.write("staged_rows", staged_records(lines, extra=lineage, clean=clean))
 
 
 def stage_extracts(lines: DataFrame, store: WarehouseStore) -> WarehouseRun:
     """Stage clean deliveries into ``staged_rows`` and record rejected ones in ``quarantine``."""
     run = store.begin()
-    _stage_into(run, lines)
+    stage_into(run, lines)
     run.publish()
     return run
 
@@ -243,7 +243,7 @@ def load_first_deliveries(lines: DataFrame, store: WarehouseStore) -> WarehouseR
     the star holds.
     """
     run = store.begin()
-    staged = _stage_into(run, lines)
+    staged = stage_into(run, lines)
     first = run.write(APPLIED, run.read("deliveries").filter("clean").groupBy("file_name").agg(
         F.min("received_at").alias("received_at")))
     return load_full_keys(staged.join(first, DELIVERY, "left_semi"), store, "line_id", run, correctable=True)
@@ -252,5 +252,5 @@ def load_first_deliveries(lines: DataFrame, store: WarehouseStore) -> WarehouseR
 def refresh_from_extracts(lines: DataFrame, store: WarehouseStore) -> WarehouseRun:
     """End-to-end full-key refresh from raw extract lines, staged and loaded in one published run."""
     run = store.begin()
-    staged = _stage_into(run, lines)
+    staged = stage_into(run, lines)
     return load_full_keys(staged, store, row_id="line_id", run=run)

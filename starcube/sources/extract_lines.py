@@ -17,7 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcube.functions.csvfields import csv_tokens, field_is_bad, field_value, field_values, typed_record
+from starcube.functions.csvfields import (
+    INTEGER_PATTERN,
+    csv_tokens,
+    field_is_bad,
+    field_value,
+    field_values,
+    typed_record,
+)
 from starcube.layout import SOURCE_COLUMNS, SOURCE_NAMES, TEXT_LIMITS
 from starcube.operators.sizing import written_side
 
@@ -44,9 +51,14 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
 
 
+def tokenized_fields(lines: DataFrame) -> DataFrame:
+    """Lines with ``__values``, their unquoted field values."""
+    return lines.withColumn("__values", field_values(csv_tokens(F.col("line"))))
+
+
 def tokenized_records(lines: DataFrame) -> DataFrame:
     """Record lines with ``__values`` (unquoted field values) and ``field_count``."""
-    recs = spread(lines.filter(is_record(lines))).withColumn("__values", field_values(csv_tokens(F.col("line"))))
+    recs = tokenized_fields(spread(lines.filter(is_record(lines))))
     return recs.withColumn("field_count", F.size("__values").cast("int"))
 
 
@@ -188,3 +200,38 @@ def late_file_report(lines: DataFrame) -> DataFrame:
     days = F.floor((F.unix_micros("received_at") - F.unix_micros("extracted_at")) / F.lit(86_400_000_000))
     return late.select("file_name", "received_at", "extracted_at", days.cast("int").alias("late_days"),
                        F.col("records").cast("long"))
+
+
+# Texts that a type-inferring reader takes as a missing value, besides the empty one.
+MISSING_TEXTS = [
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+# A number with an optional decimal point and exponent, blanks allowed around it.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def inferred_types(lines: DataFrame) -> DataFrame:
+    """Per delivery and header field: its name, the type its values suggest, and how many are missing.
+
+    Names come from line 1.  Records bind to them by position; surplus fields
+    are ignored, absent ones are missing.  A column is BIGINT if no value is
+    missing and all are whole numbers in range, DOUBLE if all present values
+    are numbers, else STRING, as in a delivery without records.
+    """
+    names = tokenized_fields(lines.filter("line_no = 1")).select(
+        *DELIVERY, F.posexplode("__values").alias("__at", "__name"))
+    records = lines.filter(is_record(lines)).groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("__records"))
+    fields = tokenized_records(lines).select(*DELIVERY, F.posexplode("__values").alias("__at", "__value"))
+    present = fields.filter((F.col("__value") != "") & ~F.col("__value").isin(MISSING_TEXTS))
+    whole = F.coalesce(F.col("__value").rlike(INTEGER_PATTERN) & F.col("__value").try_cast("bigint").isNotNull(), F.lit(False))
+    seen = present.groupBy(*DELIVERY, "__at").agg(
+        F.count(F.lit(1)).alias("__present"), F.bool_and(whole).alias("__whole"),
+        F.bool_and(F.col("__value").rlike(NUMBER_PATTERN)).alias("__number"))
+    missing = F.coalesce("__records", F.lit(0)) - F.coalesce("__present", F.lit(0))
+    kind = (F.when(F.col("__records").isNull(), "STRING")
+            .when((missing == 0) & F.col("__whole"), "BIGINT")
+            .when(F.coalesce("__number", F.lit(True)), "DOUBLE").otherwise("STRING"))
+    return names.join(records, DELIVERY, "left").join(seen, [*DELIVERY, "__at"], "left").select(
+        *DELIVERY, (F.col("__at") + 1).alias("position"), F.coalesce("__name", F.lit("")).alias("column_name"),
+        kind.alias("inferred_type"), missing.alias("missing"))
