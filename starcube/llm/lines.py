@@ -1,60 +1,113 @@
 """Removing line runs that an earlier document, or an earlier place, already has.
 
 The lines of all documents are one long sequence of line ids.  Prefix doubling
-sorts its suffixes: after round k, suffixes that start with the same 2**k
-lines have the same rank, and each such class is an interval of the suffix
-array with a longest common prefix of at least 2**k lines.  Classes of one
-suffix need no further rounds, so only what repeats is carried on.  Every
-repeated run is covered by two runs whose length is a power of two, and
-in each class all but the first occurrence are later copies.
+ranks its suffixes: after round k, suffixes that start with the same 2**k
+lines share a rank, and those that share nothing are dropped.  The suffixes
+that have a prefix of n lines in common form an interval of the suffix order;
+two overlapping ranks name it, also if n is no power of two.
+
+A line belongs to a repeated run of enough words exactly if it lies in a
+repeated span that has just enough: one that would have too few without its
+first or without its last line.  A text has at most two such spans per line,
+however long the runs are.  In each interval all spans but the first are later
+copies, and where copies touch or overlap they form the maximal runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from functools import reduce
+from hashlib import blake2b
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcube.llm.tables import stored
 
 # Shorter runs, such as a lone "Yes.", are often the same by chance.
 MIN_WORDS = 5
-SPACE = r"[\x20\x09-\x0D]+"
+PLACE = ["doc_id", "text_id"]
+
+
+def shortest_spans(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each line, how many lines from it on, and how many up to it, first hold ``min_words`` (0: too few)."""
+    upto = np.cumsum(words)
+    before, at = upto - words, np.arange(len(words))
+    end = np.searchsorted(upto, before + min_words)
+    start = np.searchsorted(before, upto - min_words, side="right") - 1
+    return np.where(end < len(words), end - at + 1, 0), np.where(start >= 0, at - start + 1, 0)
+
+
+def _numbered_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Every line with a 128-bit id of its trimmed content and the lengths of its shortest spans."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            of, line, rank, ahead, behind = [], [], [], [], []
+            for k, text in enumerate(b["text"]):
+                own = text.as_py().encode().split(b"\n")
+                spans = shortest_spans(np.fromiter((len(x.split()) for x in own), np.int64, len(own)), min_words)
+                of.append(np.full(len(own), k))
+                line.append(np.arange(len(own), dtype=np.int32))
+                rank += [blake2b(x.strip(), digest_size=16).digest() for x in own]
+                ahead.append(spans[0].astype(np.int32))
+                behind.append(spans[1].astype(np.int32))
+            if of:
+                at = pa.array(np.concatenate(of))
+                yield pa.RecordBatch.from_arrays(
+                    [*(b[c].take(at) for c in PLACE), pa.array(np.concatenate(line)), pa.array(rank, pa.binary()),
+                     pa.array(np.concatenate(ahead)), pa.array(np.concatenate(behind))],
+                    names=[*PLACE, "line", "rank", "ahead", "behind"])
+
+    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+    key_type = docs.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(split, f"doc_id {key_type}, text_id long, line int, rank binary, ahead int, behind int")
+
+
+def _later_copies(spans: DataFrame) -> DataFrame:
+    """Of spans with equal ``key``, all but the one at the smallest place."""
+    place = F.struct(*PLACE, "line")
+    intervals = spans.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
+    return spans.join(intervals, "key").where(place > F.col("first")).select(*PLACE, "line", "length")
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id``, ``text_id`` and ``line`` (from 0) of every line that belongs to a later copy.
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id``, ``text_id``, ``line`` and ``end``: maximal runs of lines that belong to later copies.
 
-    A later copy is a run of 1, 2, 4, ... lines with at least ``min_words``
-    words that also starts at a smaller (``doc_id``, text, line).  Lines are
-    compared without white space at their ends.  Blank lines have no words and
-    go only inside a longer run.
+    A later copy is a run of lines with at least ``min_words`` words that also
+    starts at a smaller (``doc_id``, text, line).  Lines are compared without
+    white space at their ends.  Blank lines have no words and go only inside
+    a longer run.
     """
-    lines = docs.where("text is not null").select(
-        "doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    trimmed = F.regexp_replace("content", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
-    words = F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, SPACE)))
-    runs = stored(lines.select("doc_id", "text_id", "line", F.xxhash64(trimmed, F.length(trimmed)).alias("rank"),
-                               words.alias("words")), "lines")
-    length, copies = 1, None
-    place = F.struct("doc_id", "text_id", "line")
-    while True:
-        classes = (runs.groupBy("rank").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-                   .where("n > 1").drop("n"))
-        runs = stored(runs.join(classes, "rank"), "line-runs")
-        if runs.isEmpty():
-            break
-        later = runs.where((F.col("words") >= min_words) & (place > F.col("first"))).select(
-            "doc_id", "text_id", F.explode(F.sequence(F.col("line"), F.col("line") + length - 1)).alias("line"))
-        copies = later if copies is None else copies.unionByName(later)
-        second = runs.select("doc_id", "text_id", (F.col("line") - length).alias("line"),
-                             F.col("rank").alias("next_rank"), F.col("words").alias("next_words"))
-        runs = runs.join(second, ["doc_id", "text_id", "line"]).select(
-            "doc_id", "text_id", "line", F.xxhash64("rank", "next_rank").alias("rank"),
-            (F.col("words") + F.col("next_words")).alias("words"))
-        length *= 2
-    if copies is None:
-        return runs.select("doc_id", "text_id", "line")
-    return copies.distinct()
+    lines = stored(_numbered_lines(docs, min_words), "lines")
+    # A span of one line is named by the line; longer ones need ranks of several lines.
+    found = [_later_copies(lines.where("ahead = 1").select(*PLACE, "line", F.lit(1).alias("length"), F.col("rank").alias("key")))]
+    spans = stored(lines.where("ahead > 1").select(*PLACE, "line", F.col("ahead").alias("length")).union(
+        lines.where("behind > 1").select(*PLACE, F.col("line") - F.col("behind") + 1, "behind")).distinct(), "line-spans")
+    longest = spans.agg(F.max("length")).first()[0] or 0
+    ranks, size = lines.select(*PLACE, "line", "rank"), 1
+    while size <= longest:
+        wanted = spans.where(F.col("length") >= size)
+        repeated = ranks.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
+        ranks = stored(ranks.join(wanted.select(*PLACE).distinct(), PLACE, "left_semi").join(repeated, "rank", "left_semi"),
+                       "line-ranks")
+        last = ranks.select(*PLACE, F.col("line").alias("_last"), F.col("rank").alias("_rank"))
+        named = (wanted.where(F.col("length") < 2 * size).join(ranks, [*PLACE, "line"])
+                 .withColumn("_last", F.col("line") + F.col("length") - size).join(last, [*PLACE, "_last"]))
+        key = F.concat(F.unhex(F.lpad(F.hex("length"), 8, "0")), "rank", "_rank")
+        found.append(_later_copies(named.select(*PLACE, "line", "length", key.alias("key"))))
+        following = last.withColumn("line", F.col("_last") - size)
+        ranks = ranks.join(following, [*PLACE, "line"]).select(
+            *PLACE, "line", F.unhex(F.md5(F.concat("rank", "_rank"))).alias("rank"))
+        size *= 2
+    copies = reduce(DataFrame.unionByName, found).withColumn("end", F.col("line") + F.col("length"))
+    in_text = Window.partitionBy(*PLACE).orderBy("line", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(reached.isNull() | (F.col("line") > reached), F.col("line"))
+    return (copies.withColumn("_run", starts)
+            .withColumn("_run", F.last("_run", ignorenulls=True).over(in_text))
+            .groupBy(*PLACE, F.col("_run").alias("line")).agg(F.max("end").alias("end")))
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -66,8 +119,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     document and stay together.  A column ``n_chars`` is set to the new
     length.
     """
-    removed = stored(repeated_lines(docs, min_words).groupBy("doc_id", "text_id").agg(
-        F.collect_list("line").alias("_removed")), "removed-lines")
+    runs = repeated_runs(docs, min_words).select(*PLACE, F.sequence("line", F.col("end") - 1).alias("run"))
+    removed = stored(runs.groupBy(*PLACE).agg(F.flatten(F.collect_list("run")).alias("_removed")), "removed-lines")
     removed = removed.withColumnsRenamed({"doc_id": "_id", "text_id": "_text_id"})
     rows = docs.select(F.struct("*").alias("_row"))
     joined = rows.join(removed, F.col("_row.doc_id").eqNullSafe(F.col("_id"))
