@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcube.llm.neardup import word_hashes
@@ -33,6 +33,8 @@ ANCHOR_WORDS = 10
 # Any passage of a phrase holds one of the phrase's tiles whole.
 TILE_WORDS = PASSAGE_WORDS // 2
 SHARD_TEXTS = 200
+# Passages at more places than this are joined on their own, so that no task gets all places of one.
+COMMON_PLACES = 10_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -107,21 +109,14 @@ def _find_phrases(shard: pd.DataFrame) -> pd.DataFrame:
                 if low + high >= PASSAGE_WORDS:
                     found.append((first - low, first + high))
         if found:
-            out.append((row.doc_id, [a for a, _ in found], [b for _, b in found]))
-    return pd.DataFrame(out, columns=["doc_id", "starts", "ends"])
-
-
-def _spans(starts: list[int], length: int) -> tuple[list[int], list[int]]:
-    """Runs of consecutive starts as (first word, end)."""
-    starts = np.unique(starts)
-    cut = np.flatnonzero(np.diff(starts) > 1) + 1
-    return starts[np.r_[0, cut]].tolist(), (starts[np.r_[cut - 1, len(starts) - 1]] + length).tolist()
+            out.append((row.text_id, [a for a, _ in found], [b for _, b in found]))
+    return pd.DataFrame(out, columns=["text_id", "starts", "ends"])
 
 
 def repeated_passages(texts: DataFrame) -> DataFrame:
-    """``doc_id``, ``starts`` and ``ends``: word ranges of passages that a smaller ``doc_id`` has.
+    """``text_id``, ``starts`` and ``ends``: word ranges of passages that a smaller ``doc_id`` has.
 
-    ``texts`` has distinct ``doc_id`` and distinct ``text``.  A document may
+    ``texts`` has ``doc_id``, ``text`` and a distinct ``text_id``.  A text may
     get several rows, and their ranges may overlap.
     """
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,35 +129,44 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
                 hashes.append(own)
             at = pa.array(np.concatenate(ids or [np.zeros(0)]).astype(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [b["doc_id"].take(at), pa.array(np.concatenate(hashes or [np.zeros(0, np.uint64)]).view(np.int64))],
-                names=["doc_id", "anchor"])
+                [b["text_id"].take(at), pa.array(np.concatenate(hashes or [np.zeros(0, np.uint64)]).view(np.int64))],
+                names=["text_id", "anchor"])
 
-    anchored = stored(texts.mapInArrow(seeds, "doc_id long, anchor long"), "anchors")
+    anchored = stored(texts.mapInArrow(seeds, "text_id binary, anchor long"), "anchors")
     recurring = anchored.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    wanted = stored(anchored.join(recurring, "anchor").groupBy("doc_id").agg(
+    wanted = stored(anchored.join(recurring, "anchor").groupBy("text_id").agg(
         F.collect_list("anchor").alias("anchors")), "anchored-texts")
-    candidates = stored(texts.join(wanted, "doc_id"), "candidate-texts")
+    candidates = stored(texts.join(wanted, "text_id"), "candidate-texts")
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for doc_id, text, own in zip(b["doc_id"], b["text"], b["anchors"]):
+            for k, (text, own) in enumerate(zip(b["text"], b["anchors"])):
                 words = word_hashes(text.as_py())
                 at = run_hashes(words, ANCHOR_WORDS)[anchors(words)].view(np.int64)
                 start = np.flatnonzero(np.isin(at, np.array(own.as_py(), np.int64)))
                 hashes = run_hashes(words, PASSAGE_WORDS)[start].view(np.int64)
+                row = pa.array(np.full(len(start), k))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(start), doc_id.as_py())), pa.array(start.astype(np.int32)), pa.array(hashes)],
-                    names=["doc_id", "start", "passage"])
-
-    found = stored(candidates.mapInArrow(passages, "doc_id long, start int, passage long"), "passages")
-    firsts = found.groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where(
-        "first_id < last_id").select("passage", "first_id")
-    placed = stored(found.join(firsts, "passage").select("doc_id", "start", "first_id"), "recurring-passages")
-
-    spans = F.udf(lambda starts: _spans(starts, PASSAGE_WORDS), "starts array<int>, ends array<int>")
-    phrases = (placed.where("doc_id = first_id").groupBy("doc_id").agg(F.collect_list("start").alias("s"))
-               .select("doc_id", spans("s").alias("at")).select("doc_id", "at.*"))
-    shares = placed.where("doc_id > first_id").select("doc_id", "first_id").distinct()
+                    [b["doc_id"].take(row), b["text_id"].take(row), pa.array(start.astype(np.int32)), pa.array(hashes)],
+                    names=["doc_id", "text_id", "start", "passage"])
+
+    found = stored(candidates.mapInArrow(passages, "doc_id long, text_id binary, start int, passage long"), "passages")
+    firsts = stored(found.groupBy("passage").agg(
+        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("places"))
+        .where("first_id < last_id").select("passage", "first_id", "places"), "first-documents")
+    common = firsts.where(F.col("places") > COMMON_PLACES).drop("places")
+    rare = found.join(common, "passage", "left_anti").join(firsts.drop("places"), "passage")
+    placed = stored(found.join(common, "passage").unionByName(rare).drop("passage"), "recurring-passages")
+
+    # Consecutive starts with the same first document make one phrase.
+    own_places = placed.where("doc_id = first_id").select("doc_id", "text_id", "start").distinct()
+    nth = F.row_number().over(Window.partitionBy("text_id").orderBy("start"))
+    runs = own_places.withColumn("run", F.col("start") - nth).groupBy("doc_id", "text_id", "run").agg(
+        F.min("start").alias("start"), (F.max("start") + PASSAGE_WORDS).alias("end"))
+    phrases = runs.groupBy("doc_id", "text_id").agg(
+        F.collect_list(F.struct("start", "end")).alias("at")).select(
+        "doc_id", "text_id", F.col("at.start").alias("starts"), F.col("at.end").alias("ends"))
+    shares = placed.where("doc_id > first_id").select("text_id", "first_id").distinct()
     # A first document that very many texts share a passage with is in several shards.
     sizes = stored(shares.groupBy("first_id").agg(F.count("*").alias("n")).withColumn(
         "parts", F.ceil(F.col("n") / SHARD_TEXTS).cast("int")), "phrase-sizes")
@@ -172,14 +176,14 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
         return F.pmod(F.xxhash64("first_id", part), F.lit(shards))
 
     readers = shares.join(sizes, "first_id").select(
-        "doc_id", shard(F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")).alias("shard")).distinct()
+        "text_id", shard(F.pmod(F.xxhash64("text_id"), F.col("parts")).cast("int")).alias("shard")).distinct()
     sources = (sizes.select("first_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
                .select(F.col("first_id").alias("doc_id"), shard(F.col("part")).alias("shard")).distinct())
     none = F.array().cast("array<int>")
     routed = (readers.withColumn("is_source", F.lit(False)).withColumn("starts", none).withColumn("ends", none)
-              .unionByName(sources.join(phrases, "doc_id").withColumn("is_source", F.lit(True))))
-    return (routed.join(candidates.select("doc_id", "text"), "doc_id").groupBy("shard")
-            .applyInPandas(_find_phrases, "doc_id long, starts array<int>, ends array<int>"))
+              .unionByName(sources.join(phrases, "doc_id").drop("doc_id").withColumn("is_source", F.lit(True))))
+    return (routed.join(candidates.select("doc_id", "text_id", "text"), "text_id").groupBy("shard")
+            .applyInPandas(_find_phrases, "text_id binary, starts array<int>, ends array<int>"))
 
 
 def kept_words(text: str | None, starts: list[int], ends: list[int], is_copy: bool) -> tuple[int, list[bytes]]:
@@ -203,19 +207,22 @@ def without_repeated_passages(docs: DataFrame, with_text: bool = True) -> DataFr
     is removed; passages are judged on the input, not on what is left of it.
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` (of the
     kept words joined by single spaces) and, ``with_text``, those as ``text``.
-    A null text has no words.  Rows that repeat a ``doc_id`` each get a row;
-    they do not count as earlier documents for each other.
+    A null text has no words.  Rows that repeat a ``doc_id`` each get a row,
+    also with different texts; they do not count as earlier documents for each
+    other.  A row without ``doc_id`` keeps all its words and removes none.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    digests = stored(rows.where("text is not null").select("doc_id", F.sha2("text", 256).alias("text_id")), "digests")
-    first = digests.groupBy("text_id").agg(F.min("doc_id").alias("first_id"))
+    text_id = F.unhex(F.substring(F.sha2("text", 256), 1, 32)).alias("text_id")  # 128 bits stand for a text
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_id)
+    known = stored(rows.where("text is not null and doc_id is not null").select("doc_id", "text_id"), "digests")
+    first = known.groupBy("text_id").agg(F.min("doc_id").alias("first_id"))
     # Only the first of equal texts takes part; the others are removed whole.
-    copies = digests.join(first, "text_id").where("doc_id > first_id").select("doc_id", F.lit(True).alias("is_copy")).distinct()
-    copies = stored(copies, "copies")
-    texts = rows.where("text is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    ranges = repeated_passages(texts).groupBy("doc_id").agg(
+    copies = stored(known.join(first, "text_id").where("doc_id > first_id").select(
+        "doc_id", "text_id", F.lit(True).alias("is_copy")).distinct(), "copies")
+    texts = rows.where("text is not null and doc_id is not null").join(
+        copies, ["doc_id", "text_id"], "left_anti").dropDuplicates(["text_id"])
+    ranges = stored(repeated_passages(texts).groupBy("text_id").agg(
         F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
-    marks = stored(ranges.join(copies, "doc_id", "full"), "removed-passages")
+        .join(first, "text_id").withColumnRenamed("first_id", "doc_id"), "removed-passages")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -231,6 +238,7 @@ def without_repeated_passages(docs: DataFrame, with_text: bool = True) -> DataFr
                 [b["doc_id"], pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(digest, pa.string()),
                  pa.array(texts, pa.string())], names=["doc_id", "n_words", "n_removed", "kept_sha256", "text"])
 
-    done = rows.join(marks, "doc_id", "left").mapInArrow(
+    marked = rows.join(ranges, ["doc_id", "text_id"], "left").join(copies, ["doc_id", "text_id"], "left")
+    done = marked.mapInArrow(
         remove, "doc_id long, n_words long, n_removed long, kept_sha256 string, text string")
     return done if with_text else done.drop("text")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from starcube.llm.tables import stored
 
-# The vocabulary's split pattern, as published with it.
+# How a byte-level tokenizer file with its own pattern switched on splits texts, as published with the method.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _STABLE = re.compile(r"(?<=\S)(?=[ \t-\r])")
 
@@ -63,11 +63,22 @@ class TextEncoder:
         self.tokenizer.no_padding()
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
         special = {t["content"]: t["id"] for t in json.loads(vocabulary.tokenizer)["added_tokens"]}
-        self.fast = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        parts = json.loads(vocabulary.tokenizer)
+        splitter = parts["pre_tokenizer"] or {}
+        # Any other way of splitting is left to the library that the file is for.
+        standard = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+                    and not splitter.get("add_prefix_space") and not parts["normalizer"])
+        self.fast = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                      special_tokens=special) if standard else None
 
     def ids(self, text: str) -> np.ndarray:
         """The text's ids as unsigned 32-bit integers."""
-        return self.fast.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+        if self.fast:
+            try:
+                return self.fast.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+            except ValueError:  # a run of white space too long for its pattern search
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def count_between(self, text: str, chunk: int, is_first: bool, is_last: bool,
                       reaches_end: bool) -> int | None:

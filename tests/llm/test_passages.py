@@ -57,3 +57,13 @@ def test_small_tables(make_docs):
     assert without_repeated_passages(make_docs([])).count() == 0
     rows = without_repeated_passages(make_docs([(1, "a " * 60), (1, "a " * 60), (None, "b"), (2, "a " * 60)]), with_text=False)
     assert sorted(r["n_removed"] for r in rows.collect()) == [0, 0, 0, 60]
+
+
+def test_different_texts_of_one_document_id(make_docs):
+    shared = " ".join(f"s{i}" for i in range(60))
+    other = " ".join(f"o{i}" for i in range(70))
+    rows = [(1, shared), (2, f"own {other} {shared} end"), (2, "a short text"), (3, f"x {other}"), (3, other), (3, shared),
+            (None, shared)]
+    got = [(r["doc_id"], r["n_words"], r["n_removed"]) for r in without_repeated_passages(make_docs(rows)).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(1, 60, 0), (2, 132, 60), (2, 3, 0), (3, 71, 70), (3, 70, 70), (3, 60, 60), (None, 60, 0)], key=str)

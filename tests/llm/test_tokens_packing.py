@@ -77,3 +77,11 @@ def test_other_columns_do_not_matter(make_docs):
     docs = make_docs(["a b c", "d"]).withColumn("length", F.lit("x")).withColumn("part", F.lit(None).cast("int"))
     assert pack_documents(docs).count() == 2
     assert count_tokens(docs.withColumn("n_bytes", F.lit("x"))).count() == 2
+
+
+def test_a_million_blanks(make_docs, whole):
+    text = " " * 1_000_001 + "a"
+    rows = pack_documents(make_docs([text, "b"])).where("doc_id = 0").orderBy("piece").collect()
+    ids = np.array([*whole(text), 0], "<u4")
+    assert sum(r["length"] for r in rows) == len(ids)
+    assert all(r["ids_crc32"] == zlib.crc32(ids[r["start"]:r["start"] + r["length"]].tobytes()) for r in rows)
