@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,10 @@ LOOKALIKES = {
 SUBSTITUTED, DROPPED_SYMBOL, DROPPED_REPEAT, DROPPED_PUNCTUATION = -1.0, -12.0, -1.0, -0.1
 
 # The language model knows the small letters up to U+017F; all else ends a word.
-SYMBOLS = 96
+SYMBOLS = 128
 _letters = [c for c in map(chr, range(0x180)) if c.isalpha() and c == c.lower()]
 INDEX = np.zeros(0x180, np.int64)
-INDEX[[ord(c) for c in _letters]] = np.minimum(np.arange(1, len(_letters) + 1), SYMBOLS - 1)
+INDEX[[ord(c) for c in _letters]] = np.arange(1, len(_letters) + 1)
 _NUMBER = {c: int(INDEX[ord(c)]) for c in _letters}
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -48,7 +49,8 @@ _SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|+€])(?:[ ._*-](?:[^\W_]|[@$!|
 
 MAX_LABELLED = 12_000
 SHORTEST, LONGEST = 4, 7
-MAX_CUES = 20_000
+# After so many characters of a word, what all its paths have in common is settled.
+SETTLED = 256
 
 
 def trigram_counts(text: str) -> np.ndarray:
@@ -93,6 +95,7 @@ class Restorer:
         """The likeliest reading of one disguised word."""
         model = self.model
         paths = {0: (0.0, "")}  # by the trigram number of the last two letters
+        settled = []
         opening, closing = len(span) - len(span.lstrip(span[:1])), len(span.rstrip("!*"))
         for i, char in enumerate(span):
             if char in LOOKALIKES:
@@ -116,7 +119,12 @@ class Restorer:
                     if state not in following or total > following[state][0]:
                         following[state] = (total, text + letter)
             paths = following
-        return max((score + model[last], text) for last, (score, text) in paths.items())[1]
+            if i % SETTLED == SETTLED - 1:
+                shared = commonprefix([text for _, text in paths.values()])
+                settled.append(shared)
+                paths = {last: (score, text[len(shared):]) for last, (score, text) in paths.items()}
+        settled.append(max((score + model[last], text) for last, (score, text) in paths.items())[1])
+        return "".join(settled)
 
     def _joined(self, span: str) -> str:
         """The readings of a span without spaces: of its parts, and of neighbouring parts as one word."""
@@ -183,9 +191,8 @@ def learn_cues(texts: list[str], labels: list[int]) -> dict[str, float]:
         surprise = 2 * (n * math.log(n / ((n + m) * share)) + (m and m * math.log(m / ((n + m) * (1 - share)))))
         weight = math.log((n + 0.5) / toxic_words) - math.log((m + 0.5) / clean_words)
         if weight > 1 and surprise >= least:
-            cues[cue] = (surprise, weight)
-    strongest = sorted(cues, key=lambda c: (-cues[c][0], c))[:MAX_CUES]
-    return {c: cues[c][1] for c in strongest}
+            cues[cue] = weight
+    return cues
 
 
 def evidence(text: str, cues: dict[str, float], heads: frozenset[str]) -> list[float]:
@@ -263,13 +270,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, columns: list[str] | None
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(model.value)
         for b in batches:
-            texts = [restorer.readings(t or "") for t in b["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), b["toxic"]], names=["text", "toxic"])
+            words = [" ".join(sorted(set(_WORD.findall(restorer.readings(t or ""))))) for t in b["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([b["order"], pa.array(words, pa.string()), b["toxic"]],
+                                             names=["order", "text", "toxic"])
 
-    # At most MAX_LABELLED rows are broadcast and gathered.
+    # Of at most MAX_LABELLED rows the distinct words are gathered, in an order that files do not change.
     sample = (docs.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("_id"))
-              .select("text", F.col("toxic").cast("int").alias("toxic"))
-              .mapInArrow(restore, "text string, toxic int").toPandas())
+              .select(F.xxhash64("_id").alias("order"), "text", F.col("toxic").cast("int").alias("toxic"))
+              .mapInArrow(restore, "order long, text string, toxic int").toPandas().sort_values(["order", "text"]))
     learned = docs.sparkSession.sparkContext.broadcast(Classifier(sample["text"].tolist(), sample["toxic"].tolist()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

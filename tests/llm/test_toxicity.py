@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import time
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starcube.llm.toxicity import Classifier, Restorer, character_model, score_toxicity
+from starcube.llm.toxicity import INDEX, LOOKALIKES, Classifier, Restorer, character_model, score_toxicity
 
 # Mild insults that the test plants in invented prose.
 INSULTS = ["idiot", "stupid", "loser", "worthless", "moron"]
@@ -66,6 +67,52 @@ def test_letters_of_other_scripts_stay(make_docs):
     assert restorer.text("共有a3人在场") == "共有ae人在场"
 
 
+def every_reading(word, model):
+    """The best score among all readings of a word, each scored on its own, and the score of each."""
+    found = [("", 0.0)]
+    opening, closing = len(word) - len(word.lstrip(word[:1])), len(word.rstrip("!*"))
+    for i, char in enumerate(word):
+        if char in LOOKALIKES:
+            options = [(c, -1.0) for c in LOOKALIKES[char]] + [("", -12.0 if i < closing else -0.1)]
+            options += [("", -1.0)] if 0 < i < opening else []
+        else:
+            options = [(char, 0.0)] + ([("", -1.0)] if i and word[i - 1] == char else [])
+        found = [(text + c, cost + more) for text, cost in found for c, more in options]
+
+    def score(text):
+        numbers = [0, 0, *(int(INDEX[ord(c)]) for c in text), 0]
+        return sum(float(model[numbers[k], numbers[k + 1], numbers[k + 2]]) for k in range(len(numbers) - 2))
+
+    scores: dict = {}
+    for text, cost in found:
+        scores[text] = max(scores.get(text, -np.inf), cost + score(text))
+    return max(scores.values()), scores
+
+
+def test_like_trying_every_reading(make_docs):
+    model = character_model(make_docs([(i, t) for i, t, _ in corpus(100)]))
+    restorer, rng = Restorer(model), random.Random(3)
+    for word in [*DISGUISED, *("".join(rng.choices("stupido011!*$", k=rng.randrange(2, 8))) for _ in range(200))]:
+        best, scores = every_reading(word, model)
+        assert scores[restorer.word(word)] == pytest.approx(best, abs=1e-3), word
+
+
+def test_very_long_words_take_time_in_proportion(make_docs):
+    restorer = Restorer(character_model(make_docs([(i, t) for i, t, _ in corpus(100)])))
+    word = "1d10tst*pid" * 20_000
+    start = time.monotonic()
+    read = restorer.word(word)
+    assert time.monotonic() - start < 30
+    assert read[:4000] == restorer.word(word[:5500])[:4000]
+
+
+def test_files_do_not_change_scores(make_docs, labels):
+    docs = make_docs([(i, t) for i, t, _ in corpus()])
+    one, other = ({r["doc_id"]: r["toxicity"] for r in score_toxicity(d, labels).collect()}
+                  for d in (docs.coalesce(1), docs.orderBy(F.rand(3)).repartition(5)))
+    assert one == other
+
+
 def test_held_out_accuracy(make_docs, labels):
     rows = corpus()
     hidden = [(1000 + i, f"ander hation {w} restis", None) for i, w in enumerate(DISGUISED)]
