@@ -33,8 +33,6 @@ ANCHOR_WORDS = 10
 # Any passage of a phrase holds one of the phrase's tiles whole.
 TILE_WORDS = PASSAGE_WORDS // 2
 SHARD_TEXTS = 200
-# Passages at more places than this are joined on their own, so that no task gets all places of one.
-COMMON_PLACES = 10_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -109,14 +107,14 @@ def _find_phrases(shard: pd.DataFrame) -> pd.DataFrame:
                 if low + high >= PASSAGE_WORDS:
                     found.append((first - low, first + high))
         if found:
-            out.append((row.text_id, [a for a, _ in found], [b for _, b in found]))
-    return pd.DataFrame(out, columns=["text_id", "starts", "ends"])
+            out.append((row.text_no, [a for a, _ in found], [b for _, b in found]))
+    return pd.DataFrame(out, columns=["text_no", "starts", "ends"])
 
 
 def repeated_passages(texts: DataFrame) -> DataFrame:
-    """``text_id``, ``starts`` and ``ends``: word ranges of passages that a smaller ``doc_id`` has.
+    """``text_no``, ``starts`` and ``ends``: word ranges of passages that a smaller ``doc_id`` has.
 
-    ``texts`` has ``doc_id``, ``text`` and a distinct ``text_id``.  A text may
+    ``texts`` has ``doc_id``, ``text`` and a distinct ``text_no``.  A text may
     get several rows, and their ranges may overlap.
     """
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,14 +127,14 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
                 hashes.append(own)
             at = pa.array(np.concatenate(ids or [np.zeros(0)]).astype(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [b["text_id"].take(at), pa.array(np.concatenate(hashes or [np.zeros(0, np.uint64)]).view(np.int64))],
-                names=["text_id", "anchor"])
+                [b["text_no"].take(at), pa.array(np.concatenate(hashes or [np.zeros(0, np.uint64)]).view(np.int64))],
+                names=["text_no", "anchor"])
 
-    anchored = stored(texts.mapInArrow(seeds, "text_id binary, anchor long"), "anchors")
+    anchored = stored(texts.mapInArrow(seeds, "text_no long, anchor long"), "anchors")
     recurring = anchored.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    wanted = stored(anchored.join(recurring, "anchor").groupBy("text_id").agg(
+    wanted = stored(anchored.join(recurring, "anchor").groupBy("text_no").agg(
         F.collect_list("anchor").alias("anchors")), "anchored-texts")
-    candidates = stored(texts.join(wanted, "text_id"), "candidate-texts")
+    candidates = stored(texts.join(wanted, "text_no"), "candidate-texts")
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -147,26 +145,23 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
                 hashes = run_hashes(words, PASSAGE_WORDS)[start].view(np.int64)
                 row = pa.array(np.full(len(start), k))
                 yield pa.RecordBatch.from_arrays(
-                    [b["doc_id"].take(row), b["text_id"].take(row), pa.array(start.astype(np.int32)), pa.array(hashes)],
-                    names=["doc_id", "text_id", "start", "passage"])
+                    [b["doc_id"].take(row), b["text_no"].take(row), pa.array(start.astype(np.int32)), pa.array(hashes)],
+                    names=["doc_id", "text_no", "start", "passage"])
 
-    found = stored(candidates.mapInArrow(passages, "doc_id long, text_id binary, start int, passage long"), "passages")
-    firsts = stored(found.groupBy("passage").agg(
-        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("places"))
-        .where("first_id < last_id").select("passage", "first_id", "places"), "first-documents")
-    common = firsts.where(F.col("places") > COMMON_PLACES).drop("places")
-    rare = found.join(common, "passage", "left_anti").join(firsts.drop("places"), "passage")
-    placed = stored(found.join(common, "passage").unionByName(rare).drop("passage"), "recurring-passages")
+    found = stored(candidates.mapInArrow(passages, "doc_id long, text_no long, start int, passage long"), "passages")
+    firsts = found.groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where(
+        "first_id < last_id").select("passage", "first_id")
+    placed = stored(found.join(firsts, "passage").drop("passage"), "recurring-passages")
 
     # Consecutive starts with the same first document make one phrase.
-    own_places = placed.where("doc_id = first_id").select("doc_id", "text_id", "start").distinct()
-    nth = F.row_number().over(Window.partitionBy("text_id").orderBy("start"))
-    runs = own_places.withColumn("run", F.col("start") - nth).groupBy("doc_id", "text_id", "run").agg(
+    own_places = placed.where("doc_id = first_id").select("doc_id", "text_no", "start").distinct()
+    nth = F.row_number().over(Window.partitionBy("text_no").orderBy("start"))
+    runs = own_places.withColumn("run", F.col("start") - nth).groupBy("doc_id", "text_no", "run").agg(
         F.min("start").alias("start"), (F.max("start") + PASSAGE_WORDS).alias("end"))
-    phrases = runs.groupBy("doc_id", "text_id").agg(
+    phrases = runs.groupBy("doc_id", "text_no").agg(
         F.collect_list(F.struct("start", "end")).alias("at")).select(
-        "doc_id", "text_id", F.col("at.start").alias("starts"), F.col("at.end").alias("ends"))
-    shares = placed.where("doc_id > first_id").select("text_id", "first_id").distinct()
+        "doc_id", "text_no", F.col("at.start").alias("starts"), F.col("at.end").alias("ends"))
+    shares = placed.where("doc_id > first_id").select("text_no", "first_id").distinct()
     # A first document that very many texts share a passage with is in several shards.
     sizes = stored(shares.groupBy("first_id").agg(F.count("*").alias("n")).withColumn(
         "parts", F.ceil(F.col("n") / SHARD_TEXTS).cast("int")), "phrase-sizes")
@@ -176,14 +171,14 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
         return F.pmod(F.xxhash64("first_id", part), F.lit(shards))
 
     readers = shares.join(sizes, "first_id").select(
-        "text_id", shard(F.pmod(F.xxhash64("text_id"), F.col("parts")).cast("int")).alias("shard")).distinct()
+        "text_no", shard(F.pmod(F.xxhash64("text_no"), F.col("parts")).cast("int")).alias("shard")).distinct()
     sources = (sizes.select("first_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
                .select(F.col("first_id").alias("doc_id"), shard(F.col("part")).alias("shard")).distinct())
     none = F.array().cast("array<int>")
     routed = (readers.withColumn("is_source", F.lit(False)).withColumn("starts", none).withColumn("ends", none)
               .unionByName(sources.join(phrases, "doc_id").drop("doc_id").withColumn("is_source", F.lit(True))))
-    return (routed.join(candidates.select("doc_id", "text_id", "text"), "text_id").groupBy("shard")
-            .applyInPandas(_find_phrases, "text_id binary, starts array<int>, ends array<int>"))
+    return (routed.join(candidates.select("doc_id", "text_no", "text"), "text_no").groupBy("shard")
+            .applyInPandas(_find_phrases, "text_no long, starts array<int>, ends array<int>"))
 
 
 def kept_words(text: str | None, starts: list[int], ends: list[int], is_copy: bool) -> tuple[int, list[bytes]]:
@@ -214,15 +209,15 @@ def without_repeated_passages(docs: DataFrame, with_text: bool = True) -> DataFr
     text_id = F.unhex(F.substring(F.sha2("text", 256), 1, 32)).alias("text_id")  # 128 bits stand for a text
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_id)
     known = stored(rows.where("text is not null and doc_id is not null").select("doc_id", "text_id"), "digests")
-    first = known.groupBy("text_id").agg(F.min("doc_id").alias("first_id"))
-    # Only the first of equal texts takes part; the others are removed whole.
-    copies = stored(known.join(first, "text_id").where("doc_id > first_id").select(
-        "doc_id", "text_id", F.lit(True).alias("is_copy")).distinct(), "copies")
-    texts = rows.where("text is not null and doc_id is not null").join(
-        copies, ["doc_id", "text_id"], "left_anti").dropDuplicates(["text_id"])
-    ranges = stored(repeated_passages(texts).groupBy("text_id").agg(
+    # Only the first of equal texts takes part; the others are removed whole.  A short number stands for its text.
+    first = stored(known.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
+                   .withColumn("text_no", F.monotonically_increasing_id()), "distinct-texts")
+    copies = stored(known.join(first.select("text_id", F.col("doc_id").alias("first_id")), "text_id")
+                    .where("doc_id > first_id").select("doc_id", "text_id", F.lit(True).alias("is_copy")).distinct(), "copies")
+    texts = rows.where("text is not null").join(first, ["doc_id", "text_id"]).dropDuplicates(["doc_id", "text_id"])
+    ranges = stored(repeated_passages(texts.drop("text_id")).groupBy("text_no").agg(
         F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
-        .join(first, "text_id").withColumnRenamed("first_id", "doc_id"), "removed-passages")
+        .join(first, "text_no").drop("text_no"), "removed-passages")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
