@@ -29,7 +29,7 @@ from starcube.layout import (
     STAR_DIMENSIONS,
     source_schema,
 )
-from starcube.operators import models, profiling, registry
+from starcube.operators import clustering, explanations, models, profiling, registry, suppression
 from starcube.operators.dimensions import dimension_tuples, distinct_dimension, first_row_dimension
 from starcube.operators.facts import (
     any_null,
@@ -42,7 +42,8 @@ from starcube.operators.facts import (
 from starcube.operators.keys import dense_ids
 from starcube.operators.sizing import written_side
 from starcube.operators.uniqueness import minimal_keys
-from starcube.plans import conformed, history, incremental, regional, summaries, warehouse
+from starcube.plans import conformed, history, incremental, regional, rolling, summaries, warehouse
+from starcube.plans import stored_rollups as rollup_store
 from starcube.session import job_dir
 from starcube.sources import extract_lines
 from starcube.sources.tables import country_registry, indicator_lines, indicator_rows, regional_extract
@@ -53,6 +54,8 @@ from starcube.streaming.common import file_stream, has_batches, table_stream
 # Bumped whenever the output of a streaming job changes, so that stored
 # progress of an older version is not mistaken for this one's.
 STATE_VERSION = "v6"
+# Into how many files the clustered fact is cut.
+FACT_FILES = 256
 
 
 def _key(folder: str) -> str:
@@ -374,6 +377,50 @@ def country_history_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return history.dated_fact_rows(history.load_country_history(staged, store))
 
 
+def publishable_case_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Case totals by registry country and education level, with small numbers hidden; stored and read back."""
+    store = WarehouseStore(spark, job_dir(spark, "publishable_case_counts", _key(folder)))
+    run = store.begin()
+    table = run.write("publishable_case_counts", suppression.publishable_case_counts(
+        indicator_rows(spark, folder), country_registry(spark, folder)))
+    run.publish()
+    return table
+
+
+def rolling_year_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve-month figures per month and region, answered from stored monthly results."""
+    store = WarehouseStore(spark, job_dir(spark, "rolling_year_outcomes", _key(folder), uuid.uuid4().hex))
+    staged = extract_lines.staged_records(indicator_lines(spark, folder), extra=("extracted_at",))
+    return rolling.rolling_year(rolling.add_outcomes(store, staged).read(rolling.MONTHLY))
+
+
+def explain_mortality_change(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups that explain why mean mortality in new deliveries differs from the loaded rows."""
+    return explanations.explain_mortality_change(
+        indicator_rows(spark, folder), extract_lines.staged_records(indicator_lines(spark, folder)))
+
+
+def stored_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the eight most useful rollups of the fact statistics; list all rollups with their cost."""
+    store = WarehouseStore(spark, job_dir(spark, "stored_rollups", _key(folder)))
+    run = rollup_store.store_rollups(summaries.summary_partials(indicator_rows(spark, folder)), store)
+    return run.read(rollup_store.CATALOG)
+
+
+def fact_clustered_by_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star's fact clustered by its four dimension keys; return how many files a filter on each reads."""
+    store = WarehouseStore(spark, job_dir(spark, "fact_clustered_by_dimensions", _key(folder)))
+    loaded = warehouse.load_full_keys(indicator_rows(spark, folder), store)
+    keys = [d.key for d in STAR_DIMENSIONS]
+    run = store.begin()
+    for d in STAR_DIMENSIONS:
+        run.keep(d.name, loaded)
+    fact = run.write(warehouse.FACT_TABLE, clustering.clustered(loaded.read(warehouse.FACT_TABLE), keys, FACT_FILES))
+    run.publish()
+    read = [(key, *clustering.files_read(fact, key)) for key in keys]
+    return spark.createDataFrame(read, "dimension_key string, files long, files_read double")
+
+
 def warehouse_partial_keys_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load the partial-key star from the rows that have a country; return its facts with all attributes."""
     store = WarehouseStore(spark, job_dir(spark, "warehouse_partial_keys_quarantine", _key(folder)))
