@@ -47,6 +47,6 @@ def files_read(table: DataFrame, key: str, values: int = 100) -> tuple[int, floa
     """
     spread = table.approxQuantile(key, [(i + 0.5) / values for i in range(values)], 0.1 / values)
     ranges = table.groupBy(F.col("_metadata.file_path")).agg(F.min(key).alias("low"), F.max(key).alias("high"))
-    hit = reduce(lambda a, b: a + b, [F.expr(f"int({x} BETWEEN low AND high)") for x in spread])
+    hit = reduce(lambda a, b: a + b, [F.expr(f"int({x} BETWEEN low AND high)") for x in spread], F.lit(0))
     files, total = ranges.agg(F.count(F.lit(1)), F.sum(hit)).first()
     return files, (total or 0) / max(1, len(spread))
