@@ -153,26 +153,31 @@ def lookup_key(rows: DataFrame, dim_table: DataFrame, dim: Dimension, partial: b
 
 def keyed_fact_rows(source: DataFrame, dims: dict[str, DataFrame], partial: bool = False,
                     row_id: str = "source_row",
-                    dimensions: tuple[Dimension, ...] = STAR_DIMENSIONS) -> DataFrame:
-    """Fact rows with ``row_id``, the four foreign keys, year and the measures, not yet numbered."""
-    needed = set(MEASURES) | {row_id}
+                    dimensions: tuple[Dimension, ...] = STAR_DIMENSIONS,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows with ``row_id``, the foreign keys, year, the measures and the source columns ``keep``, not yet numbered.
+
+    The first dimension, the country, is looked up last: one name can match
+    several of its rows, and no other join then has to move these copies.
+    """
+    needed = {*MEASURES, row_id, *keep}
     for d in dimensions:
         needed |= {d.source_of(a) for a in d.lookup}
     rows = source.select(*[c for c in source.columns if c in needed])
-    for d in dimensions:
+    for d in [*dimensions[1:], dimensions[0]]:
         rows = lookup_key(rows, dims[d.name], d, partial=partial and d is not DIM_COUNTRY)
     keys = [d.key for d in dimensions]
-    return rows.select(row_id, *keys, F.lit(FACT_YEAR).cast("int").alias("year"), *MEASURES)
+    return rows.select(row_id, *keys, F.lit(FACT_YEAR).cast("int").alias("year"), *MEASURES, *keep)
 
 
 def keyed_fact(source: DataFrame, dims: dict[str, DataFrame], partial: bool = False,
-               row_id: str = "source_row", start: int = 1) -> DataFrame:
-    """The fact table with four foreign keys, year, the measures and ``row_id`` lineage.
+               row_id: str = "source_row", start: int = 1, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The fact table with four foreign keys, year, the measures, ``row_id`` lineage and the source columns ``keep``.
 
     ``dims`` maps dimension names to written dimension tables.  ``fact_id``
     numbers the rows from ``start`` by ``row_id`` and then the foreign keys.
     """
-    return number_fact(keyed_fact_rows(source, dims, partial, row_id), row_id, start)
+    return number_fact(keyed_fact_rows(source, dims, partial, row_id, keep=keep), row_id, start)
 
 
 def number_fact(rows: DataFrame, row_id: str = "source_row", start: int = 1) -> DataFrame:
@@ -191,8 +196,13 @@ def conform_columns(df: DataFrame, renames: dict[str, str], defaults: dict[str,
 
 
 def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str]]) -> DataFrame:
-    """Join the fact to each (dimension table, key) on the surrogate key (inner, ``=``)."""
+    """Join the fact to each (dimension table, key) on the surrogate key (inner, ``=``).
+
+    The last dimension is joined first.  In the star's order that leaves the
+    long texts of the country, a small table, out of the joins that move the
+    fact.
+    """
     out = fact
-    for table, key in dims:
+    for table, key in reversed(dims):
         out = out.join(table, key, "inner")
     return out

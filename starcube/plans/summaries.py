@@ -111,6 +111,10 @@ def full_key_bands() -> dict[str, Column]:
     }
 
 
+# Source columns that decide the flags of the partial-key summaries.
+FLAG_RATES = ("obesity_rate", "smoking_rate")
+
+
 def partial_key_bands() -> dict[str, Column]:
     """Every band key used by the partial-key summaries."""
     return {"obesidad": bands.obesity_flag(), "tabaquismo": bands.smoking_flag()}
@@ -128,12 +132,18 @@ def full_key_stats(source: DataFrame, weight: Column | None = None) -> DataFrame
     return eligible.groupBy("country", *keys).agg(*_partials(weight))
 
 
-def partial_key_stats(source: DataFrame) -> DataFrame:
-    """Partial-key (weighted) fact statistics per reported country and flag keys."""
+def partial_key_stats(fact: DataFrame, countries: DataFrame) -> DataFrame:
+    """Partial-key fact statistics per reported country and flag keys.
+
+    ``fact`` holds the fact rows with the source columns ``FLAG_RATES``;
+    ``countries`` is their country dimension.
+    """
     keys = partial_key_bands()
-    matched = with_partial_matches(source)
-    return matched.groupBy("country", *[k.alias(n) for n, k in keys.items()]).agg(
-        *_partials(F.col("fact_rows")))
+    # Whole-number weights give the sums the types of those over matched source rows.
+    pre = fact.groupBy(DIM_COUNTRY.key, *[k.alias(n) for n, k in keys.items()]).agg(
+        *_partials(F.lit(1).cast("long")))
+    names = countries.select(DIM_COUNTRY.key, F.col("country_name").alias("country"))
+    return pre.join(names, DIM_COUNTRY.key).drop(DIM_COUNTRY.key)
 
 
 # Columns of the fact statistics that are sums (everything else is a group key).

@@ -72,8 +72,13 @@ def star_checks(fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFr
 
 
 def _write_star(run: WarehouseRun, source: DataFrame, partial: bool, row_id: str,
-                extra: dict[str, Callable[[], DataFrame]] | None = None) -> tuple[DataFrame, dict]:
-    """Write the four dimensions (and ``extra`` tables) concurrently, then the keyed fact."""
+                extra: dict[str, Callable[[], DataFrame]] | None = None,
+                keep: tuple[str, ...] = ()) -> tuple[DataFrame, dict, DataFrame]:
+    """Write the four dimensions (and ``extra`` tables) concurrently, then the keyed fact.
+
+    Returns the stored fact, the stored dimensions, and the fact rows with the
+    source columns ``keep``, which can be read as long as the working files exist.
+    """
     builders: dict[str, Callable[[], DataFrame]] = {}
     for d in STAR_DIMENSIONS:
         if partial and d is DIM_COUNTRY:
@@ -82,8 +87,8 @@ def _write_star(run: WarehouseRun, source: DataFrame, partial: bool, row_id: str
             builders[d.name] = lambda d=d: distinct_dimension(source, d)
     written = run.write_all({**builders, **(extra or {})})
     dims = {d.name: written[d.name] for d in STAR_DIMENSIONS}
-    fact = run.write(FACT_TABLE, keyed_fact(source, dims, partial=partial, row_id=row_id))
-    return fact, dims
+    rows = keyed_fact(source, dims, partial=partial, row_id=row_id, keep=keep)
+    return run.write(FACT_TABLE, rows.drop(*keep)), dims, rows
 
 
 def check_and_summarize(run: WarehouseRun, checks: dict[str, DataFrame],
@@ -137,7 +142,7 @@ def load_full_keys(source: DataFrame, store: WarehouseStore, row_id: str = "sour
     """
     run = run or store.begin()
     with working_files(store.spark):
-        fact, dims = _write_star(run, source, partial=False, row_id=row_id, extra={
+        fact, dims, _ = _write_star(run, source, partial=False, row_id=row_id, extra={
             ROW_ID_HIGH: lambda: source.agg(F.max(row_id).cast("long").alias("high")),
             # One pass over the source feeds all four summaries.
             "fact_partials": lambda: S.full_key_stats(source),
@@ -172,10 +177,9 @@ def load_partial_keys_with_quarantine(source: DataFrame, store: WarehouseStore,
 
 def _publish_partial_keys(source: DataFrame, run: WarehouseRun, row_id: str) -> WarehouseRun:
     with working_files(run.store.spark):
-        fact, dims = _write_star(run, source, partial=True, row_id=row_id, extra={
-            "fact_partials": lambda: S.partial_key_stats(source),
-        })
-        partials = S.Partials(run.read("fact_partials"), dims[DIM_COUNTRY.name].drop(DIM_COUNTRY.key))
+        fact, dims, rows = _write_star(run, source, partial=True, row_id=row_id, keep=S.FLAG_RATES)
+        stats = run.write("fact_partials", S.partial_key_stats(rows, dims[DIM_COUNTRY.name]))
+        partials = S.Partials(stats, dims[DIM_COUNTRY.name].drop(DIM_COUNTRY.key))
         check_and_summarize(run, star_checks(fact, dims), {
             "mv_mortality_analysis": lambda: S.mv_mortality_analysis(None, partials=partials),
             "mv_risk_factor_analysis": lambda: S.mv_risk_factor_analysis(None, partials=partials),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcube.layout import DIM_COUNTRY, STAR_DIMENSIONS
-from starcube.operators.facts import fact_rows_full_keys
+from starcube.operators.facts import fact_rows_full_keys, keyed_fact_rows
 from starcube.operators.quality import CheckFailed
 from starcube.plans import regional, warehouse
 from starcube.sources.tables import regional_extract
@@ -74,6 +74,29 @@ def test_partial_key_load_fans_out(spark, scratch):
     assert store.table(DIM_COUNTRY.name).count() == 7
 
 
+def test_partial_key_load_takes_its_statistics_from_the_fact(spark, scratch, monkeypatch):
+    """Matching every source row a second time would move as much data as building the fact."""
+    from starcube.plans import summaries as S
+
+    def matched_again(*_):
+        raise AssertionError("the source rows were matched again")
+
+    expected = S.mv_mortality_analysis(edge_rows(spark)).collect()
+    monkeypatch.setattr(S, "with_partial_matches", matched_again)
+    store = WarehouseStore(spark, os.path.join(scratch, "wh"))
+    warehouse.load_partial_keys_with_quarantine(edge_rows(spark), store)
+    assert sorted(map(str, store.table("mv_mortality_analysis").collect())) == sorted(map(str, expected))
+
+
+def test_country_copies_are_made_after_the_other_lookups(spark, scratch):
+    """A country with several tuples multiplies its rows; no later join may have to move the copies."""
+    store = WarehouseStore(spark, os.path.join(scratch, "wh"))
+    run = warehouse.load_full_keys(edge_rows(spark), store)
+    rows = keyed_fact_rows(edge_rows(spark), {d.name: run.read(d.name) for d in STAR_DIMENSIONS})
+    joins = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert len(joins) == 4 and "country" in joins[0]
+
+
 def test_regional_star_requires_every_column(spark, small, scratch):
     extract = regional_extract(spark, small)
     store = WarehouseStore(spark, os.path.join(scratch, "regional"))
