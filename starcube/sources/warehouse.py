@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcube.session import remove_folder
+from starcube.session import COMPRESSION, remove_folder
 
 _PUBLISHED = "_published"
 _RUNS = "runs"
@@ -60,7 +60,7 @@ class WarehouseRun:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as table ``name`` of this run (replacing it) and return the stored table."""
         path = f"{self.path}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path, compression=COMPRESSION)
         self.segments[name] = [path]
         return self.read(name)
 
@@ -87,7 +87,7 @@ class WarehouseRun:
     def _write_part(self, name: str, df: DataFrame) -> str:
         self._parts += 1
         path = f"{self.path}/{name}__{self._parts}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=COMPRESSION)
         return path
 
     def remove_rows(self, name: str, gone: list[tuple[DataFrame, str]]) -> DataFrame:
