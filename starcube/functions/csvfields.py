@@ -47,6 +47,12 @@ def field_values(tokens: Column) -> Column:
     return F.transform(tokens, unquote)
 
 
+def record_values(line: Column) -> Column:
+    """Array of the unquoted field values of ``line``; only lines with quotes need the full pattern."""
+    plain = F.transform(F.split(line, ","), lambda v: F.nullif(v, F.lit("")))
+    return F.when(line.contains('"'), field_values(csv_tokens(line))).otherwise(plain)
+
+
 def field_value(values: Column, position: int) -> Column:
     """Value of the 0-based field ``position`` of a value array (NULL if the record is shorter)."""
     return F.get(values, position)

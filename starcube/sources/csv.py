@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starcube.functions.csvfields import csv_tokens, field_values, typed_value
+from starcube.functions.csvfields import record_values, typed_value
 from starcube.operators.keys import dense_ids
 from starcube.sources.csv_records import csv_records
 
@@ -45,20 +45,19 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
     """
     limits = text_limits or {}
     raw = _quoted_fields(spark, path, schema.names) if multi_line else _line_fields(spark, path, schema.names)
-    typed, problems = [], [F.when(F.col("_corrupt").isNotNull(), F.lit("wrong number of fields"))]
-    for f in schema.fields:
-        sql_type = f.dataType.simpleString()
-        value = F.col(f.name)
-        typed.append(typed_value(value, sql_type).alias(f.name))
-        if sql_type == "string":
-            if f.name in limits:
-                problems.append(F.when(F.length(value) > F.lit(limits[f.name]), F.lit(f"{f.name}: too long")))
-        else:
-            problems.append(F.when(value.isNotNull() & typed_value(value, sql_type).isNull(),
-                                   F.lit(f"{f.name}: not {sql_type}")))
-    reason = F.nullif(F.concat_ws("; ", *problems), F.lit(""))
-    fields = F.when(reason.isNotNull(), F.array(*[F.col(f.name) for f in schema.fields]))
-    return raw.select(*typed, reason.isNotNull().alias("_bad"), reason.alias("_reason"), fields.alias("_fields"))
+    # Values, then problems, then the rest: each step reads the columns of the one before, so nothing is converted twice.
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    typed = raw.select("*", *[typed_value(F.col(name), t).alias(f"_typed_{name}") for name, t in types.items()])
+    problems = [F.when(F.col("_corrupt").isNotNull(), F.lit("wrong number of fields"))]
+    for name, t in types.items():
+        if t != "string":
+            problems.append(F.when(F.col(name).isNotNull() & F.col(f"_typed_{name}").isNull(), F.lit(f"{name}: not {t}")))
+        elif name in limits:
+            problems.append(F.when(F.length(name) > F.lit(limits[name]), F.lit(f"{name}: too long")))
+    judged = typed.withColumn("_reason", F.nullif(F.concat_ws("; ", *problems), F.lit("")))
+    bad = F.col("_reason").isNotNull()
+    return judged.select(*[F.col(f"_typed_{name}").alias(name) for name in types], bad.alias("_bad"), "_reason",
+                         F.when(bad, F.array(*types)).alias("_fields"))
 
 
 def _line_fields(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
@@ -70,7 +69,7 @@ def _line_fields(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
 
 def _quoted_fields(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """The same for records whose quoted text may hold line breaks."""
-    records = csv_records(spark, path).withColumn("_values", field_values(csv_tokens(F.col("record"))))
+    records = csv_records(spark, path).withColumn("_values", record_values(F.col("record")))
     return records.select(*[F.get("_values", F.lit(i)).alias(name) for i, name in enumerate(names)],
                           F.when(F.size("_values") != len(names), F.col("record")).alias("_corrupt"))
 

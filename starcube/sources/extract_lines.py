@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from starcube.functions.csvfields import (
     INTEGER_PATTERN,
-    csv_tokens,
     field_is_bad,
     field_value,
-    field_values,
+    record_values,
     typed_record,
 )
 from starcube.layout import SOURCE_COLUMNS, SOURCE_NAMES, TEXT_LIMITS
@@ -53,7 +52,7 @@ def spread(lines: DataFrame) -> DataFrame:
 
 def tokenized_fields(lines: DataFrame) -> DataFrame:
     """Lines with ``__values``, their unquoted field values."""
-    return lines.withColumn("__values", field_values(csv_tokens(F.col("line"))))
+    return lines.withColumn("__values", record_values(F.col("line")))
 
 
 def tokenized_records(lines: DataFrame) -> DataFrame:

@@ -8,13 +8,15 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starcube.functions.csvfields import csv_tokens, field_values, record_values
 from starcube.layout import TEXT_LIMITS, source_schema
 from starcube.operators.facts import conform_columns, star_join
 from starcube.operators.quality import check_domain
 from starcube.plans import regional
-from starcube.sources.csv import read_inferred_csv, read_typed_csv, write_indexed_csv
+from starcube.sources.csv import read_inferred_csv, read_typed_csv, write_indexed_csv, write_typed_csv
 from tests.edge_rows import HEADER, LINES
 
 
@@ -96,3 +98,19 @@ def test_command_line_lists_and_runs_jobs(tiny, capsys):
     assert "mv_mortality_rollup" in job_names() and "warehouse_full_keys" in job_names()
     main(["--list"])
     assert "mv_bc_overview" in capsys.readouterr().out
+
+
+def test_each_csv_value_is_converted_once(spark, scratch):
+    path = os.path.join(scratch, "typed")
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
+    write_typed_csv(spark.createDataFrame([(1, "x"), (None, ""), (3, None)], schema), path)
+    read = read_typed_csv(spark, path, schema, multi_line=True)
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[+-]?[0-9]+") == 1
+    assert {(r["a"], r["b"], r["_bad"]) for r in read.collect()} == {(1, "x", False), (None, "", False), (3, None, False)}
+
+
+def test_lines_without_quotes_have_the_fields_of_the_full_pattern(spark):
+    lines = spark.createDataFrame([(line,) for line in ["a,,b", "", "a,", ",", 'a,"",b', '"x,y",,1', " a , b"]], "line string")
+    fields = lines.select(record_values(F.col("line")).alias("quick"), field_values(csv_tokens(F.col("line"))).alias("full"))
+    assert all(r["quick"] == r["full"] for r in fields.collect())
