@@ -200,9 +200,11 @@ def add_deliveries(store: WarehouseStore, lines: DataFrame, row_id: str = "sourc
     verdicts = delivery_verdicts(lines).filter("clean").select(*DELIVERY)
     if APPLIED in base.segments:
         verdicts = verdicts.join(base.read(APPLIED), DELIVERY, "left_anti")
-    todo = verdicts
-    staged = staged_records(lines, extra=("line_id",), clean=todo)
-    start = _max(base.read(ROW_ID_HIGH), "high") + 1
-    numbered = dense_ids(staged, "__k", ["line_id"], start=start)
-    rows = numbered.select(F.col("__k").alias(row_id), *SOURCE_NAMES)
-    return add_rows(store, rows, row_id=row_id, base=base, applied=todo)
+    with working_files(store.spark):
+        # Both are read several times; written once, their lines are parsed once for each.
+        todo = written_side(verdicts)
+        staged = written_side(staged_records(lines, extra=("line_id",), clean=todo).select("line_id", *SOURCE_NAMES))
+        start = _max(base.read(ROW_ID_HIGH), "high") + 1
+        numbered = dense_ids(staged, "__k", ["line_id"], start=start)
+        rows = numbered.select(F.col("__k").alias(row_id), *SOURCE_NAMES)
+        return add_rows(store, rows, row_id=row_id, base=base, applied=todo)

@@ -36,6 +36,20 @@ def test_adding_rows_equals_a_full_load(spark, small, scratch):
     assert ids == list(range(1, len(ids) + 1))
 
 
+def test_lines_are_parsed_once_for_verdicts_and_once_for_rows(spark, tiny, scratch, monkeypatch):
+    """Everything after staging reads the staged rows, not the lines again."""
+    store = WarehouseStore(spark, os.path.join(scratch, "inc"))
+    warehouse.load_full_keys(indicator_rows(spark, tiny), store)
+    plans = []
+
+    def remember(store, rows, applied, **_):
+        plans.extend(df._jdf.queryExecution().optimizedPlan().toString() for df in (rows, applied))
+
+    monkeypatch.setattr(incremental, "add_rows", remember)
+    incremental.add_deliveries(store, indicator_lines(spark, tiny))
+    assert len(plans) == 2 and not any("regexp_extract_all" in plan for plan in plans)
+
+
 def test_deliveries_are_added_once(spark, small, scratch):
     store = WarehouseStore(spark, os.path.join(scratch, "inc"))
     warehouse.load_full_keys(indicator_rows(spark, small), store)
